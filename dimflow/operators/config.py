@@ -40,16 +40,25 @@ def config_preload(rows: DataFrame) -> DataFrame:
     return rename_to_camel(rows.select(*CONFIG_COLUMNS))
 
 
-def config_events(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The preload as snapshot events at seq -1, then every change event."""
+def events_from_images(rows: DataFrame, images: DataFrame) -> DataFrame:
+    """The preload as snapshot events at seq -1, then the given event images."""
     preload = rows.select(F.lit(PRELOAD_SEQ).cast("long").alias("seq"), F.lit("r").alias("op"),
                           *CONFIG_COLUMNS)
-    return preload.unionByName(config_image(changes))
+    return preload.unionByName(images.select("seq", "op", *CONFIG_COLUMNS))
+
+
+def config_events(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The preload as snapshot events at seq -1, then every change event."""
+    return events_from_images(rows, config_image(changes))
 
 
 def config_timeline(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Validity interval (valid_from, valid_to] of every configuration event per source table."""
-    events = config_events(rows, changes)
+    return timeline_from_events(config_events(rows, changes))
+
+
+def timeline_from_events(events: DataFrame) -> DataFrame:
+    """Validity intervals of configuration events (preload included)."""
     by_table = Window.partitionBy("source_table").orderBy("seq")
     return events.select(
         "source_table",
@@ -61,7 +70,11 @@ def config_timeline(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def config_current(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The configuration in force after all events: one row per source table not deleted."""
-    events = config_events(rows, changes)
+    return current_from_events(config_events(rows, changes))
+
+
+def current_from_events(events: DataFrame) -> DataFrame:
+    """The last event per source table, unless it is a delete."""
     last = events.groupBy("source_table").agg(
         F.max_by(F.struct("op", *[c for c in CONFIG_COLUMNS if c != "source_table"]), "seq").alias("e"))
     return (last.filter(F.col("e.op") != F.lit("d"))
@@ -70,7 +83,11 @@ def config_current(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def sink_ddl_actions(changes: DataFrame) -> DataFrame:
     """Table actions per configuration event: r/c create, d drop, u drop then create."""
-    images = config_image(changes)
+    return ddl_actions_from_images(config_image(changes))
+
+
+def ddl_actions_from_images(images: DataFrame) -> DataFrame:
+    """Table actions of configuration event images (seq, op, sink_table, sink_family)."""
     create1 = F.struct(F.lit(1).alias("step"), F.lit("create").alias("action"))
     drop1 = F.struct(F.lit(1).alias("step"), F.lit("drop").alias("action"))
     create2 = F.struct(F.lit(2).alias("step"), F.lit("create").alias("action"))
@@ -85,7 +102,12 @@ def sink_ddl_actions(changes: DataFrame) -> DataFrame:
 
 def sink_table_resets(changes: DataFrame) -> DataFrame:
     """Points where a sink table loses its earlier contents: every drop action."""
-    return (sink_ddl_actions(changes).filter(F.col("action") == F.lit("drop"))
+    return resets_from_actions(sink_ddl_actions(changes))
+
+
+def resets_from_actions(actions: DataFrame) -> DataFrame:
+    """The drop actions as (sink_table, reset_seq)."""
+    return (actions.filter(F.col("action") == F.lit("drop"))
             .select("sink_table", F.col("seq").alias("reset_seq")))
 
 
