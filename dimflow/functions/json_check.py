@@ -3,18 +3,16 @@
 Spark parses each value into a VARIANT with ``try_parse_json``. The text is wrapped in ``[...]``
 before parsing, so that text left over after the first value (``{"a":1} x``) makes the whole array
 invalid; the parser itself would stop after the first value. ``try_parse_json`` also fails on a key
-repeated in any object. Rows that fail are rare: a small Arrow-batched helper gives them their exact
-reason (bad JSON, not an object, repeated key), so the clean rows never leave the JVM.
+repeated in any object. To tell such text from broken text, rows the VARIANT parse refuses are read
+again by the JSON reader of ``from_json``, which accepts repeated keys; its lenient options (single
+quotes, NaN) are switched off so that it accepts exactly the JSON grammar. Everything stays in the
+JVM.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 # JSON white space: blank, tab, line feed, carriage return.
 JSON_BLANKS = " \t\n\r"
@@ -80,44 +78,26 @@ def text_map_field(v: str, path: str) -> Column:
     return F.expr(f"try_variant_get({v}, '{path}', 'map<string,string>')")
 
 
-class _RepeatedKey:
-    """Object hook that notes a key repeated inside any object."""
-
-    def __init__(self):
-        self.repeated = False
-
-    def __call__(self, pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            self.repeated = True
-        return dict(pairs)
-
-
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
-
-
-def json_reject_reason(text: str | None) -> str:
-    """First reason a text is not one JSON object without repeated keys.
-
-    'bad_json' (null, empty, not JSON, truncated, anything after the value), 'not_object'
-    (valid JSON of another kind), 'duplicate_key' (an object repeats a key) or 'ok'.
-    """
-    if text is None or text.strip(JSON_BLANKS) == "":
-        return "bad_json"
-    hook = _RepeatedKey()
-    try:
-        parsed = json.loads(text, object_pairs_hook=hook, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return "bad_json"
-    if not isinstance(parsed, dict):
-        return "not_object"
-    if hook.repeated:
-        return "duplicate_key"
-    return "ok"
-
-
-@pandas_udf("string")
-def json_reject_reason_udf(values: pd.Series) -> pd.Series:
-    """Arrow-batched form of :func:`json_reject_reason`, applied only to rows Spark could not read."""
-    return values.map(json_reject_reason)
+# JSON reader options that accept the JSON grammar and nothing more.
+STRICT_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+    "allowComments": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def json_with_repeated_keys(value: str = "value") -> Column:
+    """True when ``value`` is one JSON value under the JSON grammar, repeated keys allowed
+    (the reader of ``from_json`` keeps them). Used on text the VARIANT parse refused."""
+    items = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>",
+                        STRICT_JSON_OPTIONS)
+    first = first_json_char(value)
+    last = last_json_char(value)
+    return (F.coalesce(F.size(items) == F.lit(1), F.lit(False))
+            & ((first != F.lit("{")) | (last == F.lit("}")))
+            & ((first != F.lit("[")) | (last == F.lit("]"))))

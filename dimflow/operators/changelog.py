@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.json_check import (
     first_json_char,
     integer_field,
-    json_reject_reason_udf,
+    json_with_repeated_keys,
     single_json_value,
     string_field,
     text_map_field,
@@ -41,44 +41,64 @@ REJECT = "reject"
 DROP = "drop"
 
 
-def classify_changes(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Add the parsed envelope, a ``status`` (clean, reject, drop) and a ``reason`` to every record.
+def evaluated_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The value comes out of a one-element ``explode``. The optimizer pushes filters through plain
+    projections by copying the projected expressions into the predicate; it does not push them
+    below a generator, so an expensive parse stays a single evaluation however many later
+    predicates and columns read it."""
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
-    ``reason`` is null for rejects whose exact reason needs the strict reader
-    (:func:`etl_rejects` fills it in).
-    """
-    df = records.withColumn("_w", wrapped_variant("value"))
+
+def classify_changes(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Add the parsed envelope, a ``status`` (clean, reject, drop) and a ``reason`` to every
+    record (null for clean ones)."""
+    df = evaluated_once(records, "_w", wrapped_variant("value"))
     single = single_json_value("_w")
     first = first_json_char("value")
+    df = evaluated_once(df, "_e", F.struct(
+        single.alias("single"),
+        (single & (first == F.lit("{"))).alias("object"),
+        F.when(F.col("_w").isNull(), json_with_repeated_keys("value")).alias("repeated"),
+        (first == F.lit("{")).alias("brace")))
+    df = evaluated_once(df, "_d", F.when(F.col("_e.object"), F.expr("variant_get(_w, '$[0]')")))
+    df = evaluated_once(df, "_f", F.struct(
+        string_field("_d", "$.database").alias("database"),
+        string_field("_d", "$.table").alias("source_table"),
+        string_field("_d", "$.type").alias("change_type"),
+        integer_field("_d", "$.ts").alias("event_ts"),
+        text_map_field("_d", "$.data").alias("payload"),
+        F.expr("variant_get(_d, '$.data') IS NULL OR "
+               "is_variant_null(variant_get(_d, '$.data'))").alias("data_null")))
+    df = (df.withColumn("_single", F.col("_e.single"))
+          .withColumn("_object", F.col("_e.object"))
+          .withColumn("_repeated", F.coalesce(F.col("_e.repeated"), F.lit(False)))
+          .withColumn("_brace", F.coalesce(F.col("_e.brace"), F.lit(False)))
+          .withColumnRenamed("_d", "_doc")
+          .select("*", "_f.*").drop("_w", "_e", "_f"))
     blank = F.col("value").isNull() | (F.expr("trim(BOTH ' \t\n\r' FROM value)") == F.lit(""))
-    df = (df
-          .withColumn("_single", single)
-          .withColumn("_object", F.col("_single") & (first == F.lit("{")))
-          .withColumn("_doc", F.when(F.col("_object"), F.expr("variant_get(_w, '$[0]')")))
-          .withColumn("database", string_field("_doc", "$.database"))
-          .withColumn("source_table", string_field("_doc", "$.table"))
-          .withColumn("change_type", string_field("_doc", "$.type"))
-          .withColumn("event_ts", integer_field("_doc", "$.ts"))
-          .withColumn("payload", text_map_field("_doc", "$.data"))
-          .withColumn("_data_null", F.expr("variant_get(_doc, '$.data') IS NULL OR "
-                                           "is_variant_null(variant_get(_doc, '$.data'))")))
     type_kept = F.col("change_type").isin(*KEPT_TYPES)
-    status = (F.when(blank, F.lit(REJECT))
-              .when(~F.col("_object"), F.lit(REJECT))
-              .when(F.col("database").isNull() | (F.col("database") != F.lit(database)), F.lit(DROP))
-              .when(type_kept.isNull() | ~type_kept, F.lit(DROP))
-              .when(~F.col("_data_null") & F.col("payload").isNull(), F.lit(REJECT))
-              .when(F.col("_data_null") | (F.size("payload") == 0), F.lit(DROP))
+    other_db = F.col("database").isNull() | (F.col("database") != F.lit(database))
+    other_type = type_kept.isNull() | ~type_kept
+    payload_not_object = ~F.col("data_null") & F.col("payload").isNull()
+    empty_payload = F.col("data_null") | (F.size("payload") == 0)
+    status = (F.when(blank | ~F.col("_object"), F.lit(REJECT))
+              .when(other_db | other_type, F.lit(DROP))
+              .when(payload_not_object, F.lit(REJECT))
+              .when(empty_payload, F.lit(DROP))
               .otherwise(F.lit(CLEAN)))
     reason = (F.when(blank, F.lit("bad_json"))
               .when(F.col("_single") & ~F.col("_object"), F.lit("not_object"))
-              .when(~F.col("_object"), F.lit(None).cast("string"))
-              .when(F.col("database").isNull() | (F.col("database") != F.lit(database)),
-                    F.lit("other_database"))
-              .when(type_kept.isNull() | ~type_kept, F.lit("other_type"))
-              .when(~F.col("_data_null") & F.col("payload").isNull(), F.lit("not_object"))
-              .when(F.col("_data_null") | (F.size("payload") == 0), F.lit("empty_payload")))
-    return df.withColumn("status", status).withColumn("reason", reason)
+              .when(F.col("_repeated") & F.col("_brace"), F.lit("duplicate_key"))
+              .when(F.col("_repeated"), F.lit("not_object"))
+              .when(~F.col("_object"), F.lit("bad_json"))
+              .when(other_db, F.lit("other_database"))
+              .when(other_type, F.lit("other_type"))
+              .when(payload_not_object, F.lit("not_object"))
+              .when(empty_payload, F.lit("empty_payload")))
+    return (df.withColumn("status", status).withColumn("reason", reason)
+            .drop("data_null", "_repeated", "_brace"))
 
 
 def etl_clean(records: DataFrame, database: str = DEFAULT_DATABASE,
@@ -90,11 +110,9 @@ def etl_clean(records: DataFrame, database: str = DEFAULT_DATABASE,
 
 
 def etl_rejects(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Quarantine: seq, value unchanged, reason. The strict reader runs on rejected rows only."""
-    rejected = classify_changes(records, database).filter(F.col("status") == REJECT)
-    strict = json_reject_reason_udf(F.col("value"))
-    reason = F.coalesce(F.col("reason"), F.when(strict == F.lit("ok"), F.lit("bad_json")).otherwise(strict))
-    return rejected.select("seq", "value", reason.alias("reason"))
+    """Quarantine: seq, value unchanged, reason."""
+    return (classify_changes(records, database).filter(F.col("status") == REJECT)
+            .select("seq", "value", "reason"))
 
 
 def etl_drop_counts(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
