@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators import changelog, config, fold, routing
+from dimflow.plans import configuration as config_sql
 from dimflow.sinks.store import write_batch, write_images
 from dimflow.sources import tables
 
@@ -112,7 +113,8 @@ def dim_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def as_of_seq(spark: SparkSession, tables_dir: str, utc_time: str) -> int | None:
     """Seq of the first change record received at or after ``utc_time``."""
     recs = tables.read_table(spark, tables_dir, "change_records")
-    row = recs.filter(F.col("msg_time") >= F.to_timestamp(F.lit(utc_time))).agg(F.min("seq")).first()
+    instant = F.to_timestamp(F.lit(utc_time + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+    row = recs.filter(F.col("msg_time") >= instant).agg(F.min("seq")).first()
     return row[0]
 
 
@@ -164,3 +166,143 @@ def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch
     logged = spark.read.parquet(paths["cell_log"])
     write_images(fold.image_cells(logged, config.sink_table_resets(inp.changes)), paths["images"])
     return paths
+
+
+# The queries above stated in SQL over the same tables (DuckDB dialect). The envelope is read
+# with DuckDB's JSON functions; a key repeated in the envelope, its payload or its old values
+# makes the record unreadable, as in the Spark job.
+
+_KEPT = "('insert', 'update', 'delete', 'bootstrap-insert')"
+
+ETL_CLEAN_SQL = f"""
+WITH objects AS (
+  SELECT seq, value FROM change_records
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+    AND len(json_keys(value)) = len(list_distinct(json_keys(value)))
+    AND (json_type(value, '$.data') IS DISTINCT FROM 'OBJECT'
+         OR len(json_keys(value, '$.data')) = len(list_distinct(json_keys(value, '$.data'))))
+    AND (json_type(value, '$.old') IS DISTINCT FROM 'OBJECT'
+         OR len(json_keys(value, '$.old')) = len(list_distinct(json_keys(value, '$.old'))))
+)
+SELECT seq,
+       CASE WHEN json_type(value, '$.table') = 'VARCHAR' THEN json_extract_string(value, '$.table') END AS source_table,
+       json_extract_string(value, '$.type') AS change_type,
+       CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) END AS event_ts,
+       CAST(json_extract(value, '$.data') AS MAP(VARCHAR, VARCHAR)) AS payload
+FROM objects
+WHERE json_type(value, '$.database') = 'VARCHAR' AND json_extract_string(value, '$.database') = 'shopdb'
+  AND json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') IN {_KEPT}
+  AND json_type(value, '$.data') = 'OBJECT' AND len(json_keys(value, '$.data')) > 0
+"""
+
+PAYLOAD_ENTRIES_SQL = f"""
+SELECT seq, source_table, e.key AS "column", e.value AS value
+FROM (SELECT seq, source_table, unnest(map_entries(payload)) AS e FROM ({ETL_CLEAN_SQL}))
+"""
+
+_ROUTED_WITH_VALUE_SQL = f"""
+SELECT c.seq, c.source_table, t.sink_table, t.sink_family, t.sink_row_key, t.sink_columns,
+       c.change_type AS op_type, c.payload AS data, r.value
+FROM ({ETL_CLEAN_SQL}) c
+JOIN ({config_sql.CONFIG_TIMELINE_SQL}) t
+  ON c.source_table = t.source_table AND t.valid_from < c.seq AND (t.valid_to IS NULL OR c.seq <= t.valid_to)
+JOIN change_records r ON r.seq = c.seq
+WHERE t.op <> 'd'
+"""
+
+ROUTE_CHANGES_SQL = f"""
+SELECT seq, source_table, sink_table, sink_family, sink_row_key, sink_columns, op_type, data
+FROM ({_ROUTED_WITH_VALUE_SQL})
+"""
+
+ROUTING_REJECTS_SQL = f"""
+SELECT seq, sink_table, value, 'null_row_key' AS reason
+FROM ({_ROUTED_WITH_VALUE_SQL}) WHERE map_extract_value(data, sink_row_key) IS NULL
+"""
+
+ROW_KEYS_SQL = f"""
+SELECT seq, sink_table, map_extract_value(data, sink_row_key) AS row_key, op_type
+FROM ({ROUTE_CHANGES_SQL}) WHERE map_extract_value(data, sink_row_key) IS NOT NULL
+"""
+
+_KEYED_SQL = f"""
+SELECT *, map_extract_value(data, sink_row_key) AS row_key,
+       list_filter(string_split(sink_columns, ','), lambda x: x <> '') AS items
+FROM ({ROUTE_CHANGES_SQL}) WHERE map_extract_value(data, sink_row_key) IS NOT NULL
+"""
+
+PROJECTED_CELLS_SQL = f"""
+SELECT seq, sink_table, row_key, e.key AS "column", e.value AS value
+FROM (SELECT seq, sink_table, row_key, items, unnest(map_entries(data)) AS e FROM ({_KEYED_SQL}))
+WHERE list_contains(items, e.key) AND e.key <> 'op_type'
+"""
+
+DIM_CELL_LOG_SQL = f"""
+SELECT seq, sink_table, sink_family, row_key, op_type, CAST(NULL AS VARCHAR) AS "column",
+       CAST(NULL AS VARCHAR) AS value
+FROM ({_KEYED_SQL}) WHERE op_type = 'delete'
+UNION ALL
+SELECT seq, sink_table, sink_family, row_key, op_type, e.key, e.value
+FROM (SELECT seq, sink_table, sink_family, row_key, op_type, items, unnest(map_entries(data)) AS e
+      FROM ({_KEYED_SQL}) WHERE op_type <> 'delete')
+WHERE list_contains(items, e.key) AND e.key <> 'op_type' AND e.value IS NOT NULL
+"""
+
+
+def images_sql(cell_log_sql: str, resets_sql: str) -> str:
+    """The fold of a cell log: per column the newest value after the key's last delete and the
+    table's last reset."""
+    return f"""
+WITH resets AS (SELECT sink_table, max(reset_seq) AS reset_seq FROM ({resets_sql}) GROUP BY sink_table),
+live AS (
+  SELECT l.* FROM ({cell_log_sql}) l LEFT JOIN resets r ON l.sink_table = r.sink_table
+  WHERE r.reset_seq IS NULL OR l.seq > r.reset_seq
+),
+deletes AS (
+  SELECT sink_table, row_key, max(seq) AS deleted_seq FROM live WHERE "column" IS NULL
+  GROUP BY sink_table, row_key
+)
+SELECT l.sink_table, l.row_key, l."column", arg_max(l.value, l.seq) AS value
+FROM live l LEFT JOIN deletes d ON l.sink_table = d.sink_table AND l.row_key = d.row_key
+WHERE l."column" IS NOT NULL AND (d.deleted_seq IS NULL OR l.seq > d.deleted_seq)
+GROUP BY l.sink_table, l.row_key, l."column"
+"""
+
+
+DIM_SYNC_BATCH_SQL = images_sql(DIM_CELL_LOG_SQL, config_sql.SINK_TABLE_RESETS_SQL)
+
+DIM_TOMBSTONES_SQL = f"""
+WITH resets AS (
+  SELECT sink_table, max(reset_seq) AS reset_seq FROM ({config_sql.SINK_TABLE_RESETS_SQL}) GROUP BY sink_table
+),
+live AS (
+  SELECT l.* FROM ({DIM_CELL_LOG_SQL}) l LEFT JOIN resets r ON l.sink_table = r.sink_table
+  WHERE r.reset_seq IS NULL OR l.seq > r.reset_seq
+),
+per_key AS (
+  SELECT sink_table, row_key,
+         max(seq) FILTER (WHERE "column" IS NULL) AS deleted_seq,
+         max(seq) FILTER (WHERE "column" IS NOT NULL) AS last_cell_seq
+  FROM live GROUP BY sink_table, row_key
+)
+SELECT sink_table, row_key, deleted_seq FROM per_key
+WHERE deleted_seq IS NOT NULL AND (last_cell_seq IS NULL OR last_cell_seq < deleted_seq)
+  AND sink_table IN (SELECT sink_table FROM ({config_sql.DIM_TABLES_EXISTING_SQL}))
+"""
+
+DIM_TABLE_ROW_COUNTS_SQL = f"""
+SELECT e.sink_table, CAST(count(DISTINCT i.row_key) AS BIGINT) AS row_count,
+       CAST(count(i.row_key) AS BIGINT) AS cell_count
+FROM ({config_sql.DIM_TABLES_EXISTING_SQL}) e LEFT JOIN ({DIM_SYNC_BATCH_SQL}) i ON e.sink_table = i.sink_table
+GROUP BY e.sink_table
+"""
+
+# First seq received at or after the as-of instant of dim_image_as_of.
+_AS_OF_SEQ_SQL = ("(SELECT min(seq) FROM change_records "
+                  "WHERE msg_time >= TIMESTAMPTZ '2024-03-20 00:00:00+00:00')")
+
+# The same fold over the change records and configuration events before that seq only.
+DIM_IMAGE_AS_OF_SQL = (DIM_SYNC_BATCH_SQL
+                       .replace("FROM change_records", f"FROM (SELECT * FROM change_records WHERE seq < {_AS_OF_SEQ_SQL})")
+                       .replace("FROM config_changes", f"FROM (SELECT * FROM config_changes WHERE seq < {_AS_OF_SEQ_SQL})"))
