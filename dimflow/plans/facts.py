@@ -152,9 +152,10 @@ def order_details_by_day(spark: SparkSession, tables_dir: str, out_dir: str | No
     from dimflow.session import new_work_dir
 
     path = out_dir or new_work_dir(spark, "order-details-by-day")
-    write_day_partitions(ops.with_day_partition(tables.order_details(spark, tables_dir)), path)
-    cols = tables.order_details(spark, tables_dir).columns
-    return spark.read.parquet(path).select(*cols, "dt")
+    dated = ops.with_day_partition(tables.order_details(spark, tables_dir))
+    write_day_partitions(dated, path)
+    # Read with the written schema: partition values would otherwise be inferred as numbers.
+    return spark.read.schema(dated.schema).parquet(path).select(*dated.columns)
 
 
 def sku_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,3 +192,60 @@ DATE_TO_TS_SQL = """
 SELECT day, epoch_ms(try_strptime(day || ' +08:00', '%Y-%m-%d %z')) AS day_start_ms
 FROM (SELECT DISTINCT split_part(create_time, ' ', 1) AS day FROM order_details WHERE create_time IS NOT NULL)
 """
+
+
+# The image and lookup queries stated in SQL over the same tables (DuckDB dialect), on top of the
+# fold of the dimension sync.
+
+
+def wide_image_sql(sink_table: str) -> str:
+    """One sink table's final image as a wide table, in SQL."""
+    picks = ", ".join(f"max(value) FILTER (WHERE \"column\" = '{c}') AS \"{c}\""
+                      for c in IMAGE_COLUMNS[sink_table])
+    return (f"SELECT row_key, {picks} FROM ({sync.DIM_SYNC_BATCH_SQL}) "
+            f"WHERE sink_table = '{sink_table}' GROUP BY row_key")
+
+
+def lookup_sql(name: str) -> str:
+    """A lookup query in SQL: every fact with the looked-up image columns."""
+    sink_table, key, fields = LOOKUPS[name]
+    cols = ", ".join(f'i."{src}" AS {out}' for out, src in fields.items())
+    return (f"SELECT f.id, f.{key}, {cols} FROM order_details f "
+            f"LEFT JOIN ({wide_image_sql(sink_table)}) i ON CAST(f.{key} AS VARCHAR) = i.row_key")
+
+
+IMAGE_SQL = {name: wide_image_sql(name) for name in IMAGE_COLUMNS}
+
+LOOKUP_SQL = {name: lookup_sql(name) for name in LOOKUPS}
+
+LOOKUP_HIT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{sink}' AS dimension, CAST(count(*) AS BIGINT) AS facts, "
+    f"CAST(count(*) FILTER (WHERE f.{key} IS NULL) AS BIGINT) AS null_keys, "
+    f"CAST(count(i.row_key) AS BIGINT) AS hits, "
+    f"CAST(count(*) - count(*) FILTER (WHERE f.{key} IS NULL) - count(i.row_key) AS BIGINT) AS misses "
+    f"FROM order_details f LEFT JOIN (SELECT DISTINCT row_key FROM ({sync.DIM_SYNC_BATCH_SQL}) "
+    f"WHERE sink_table = '{sink}') i ON CAST(f.{key} AS VARCHAR) = i.row_key"
+    for sink, key, _ in LOOKUPS.values())
+
+LOOKUP_SKU_CHAIN_SQL = f"""
+SELECT s.row_key AS sku_key, s.spu_id, s.tm_id, s.category3_id, p.spu_name, t.tm_name, c.name AS category3_name
+FROM ({wide_image_sql('dim_sku_info')}) s
+LEFT JOIN ({wide_image_sql('dim_spu_info')}) p ON s.spu_id = p.row_key
+LEFT JOIN ({wide_image_sql('dim_base_trademark')}) t ON s.tm_id = t.row_key
+LEFT JOIN ({wide_image_sql('dim_base_category3')}) c ON s.category3_id = c.row_key
+"""
+
+ORDER_DETAIL_ENRICHMENT_SQL = f"""
+SELECT f.id, f.order_id, f.user_id, f.sku_id, f.province_id, f.split_total_amount, f.ts_ms,
+       s.price AS sku_price, s.spu_id, s.tm_id, s.category3_id, p.spu_name, t.tm_name,
+       c.name AS category3_name, v.name AS province_name, u.user_level, u.gender
+FROM order_details f
+LEFT JOIN ({wide_image_sql('dim_sku_info')}) s ON CAST(f.sku_id AS VARCHAR) = s.row_key
+LEFT JOIN ({wide_image_sql('dim_spu_info')}) p ON s.spu_id = p.row_key
+LEFT JOIN ({wide_image_sql('dim_base_trademark')}) t ON s.tm_id = t.row_key
+LEFT JOIN ({wide_image_sql('dim_base_category3')}) c ON s.category3_id = c.row_key
+LEFT JOIN ({wide_image_sql('dim_base_province')}) v ON CAST(f.province_id AS VARCHAR) = v.row_key
+LEFT JOIN ({wide_image_sql('dim_user_info')}) u ON CAST(f.user_id AS VARCHAR) = u.row_key
+"""
+
+ORDER_DETAILS_BY_DAY_SQL = f"SELECT *, strftime({_LOCAL_TS}, '%Y%m%d') AS dt FROM order_details"

@@ -306,3 +306,63 @@ _AS_OF_SEQ_SQL = ("(SELECT min(seq) FROM change_records "
 DIM_IMAGE_AS_OF_SQL = (DIM_SYNC_BATCH_SQL
                        .replace("FROM change_records", f"FROM (SELECT * FROM change_records WHERE seq < {_AS_OF_SEQ_SQL})")
                        .replace("FROM config_changes", f"FROM (SELECT * FROM config_changes WHERE seq < {_AS_OF_SEQ_SQL})"))
+
+_READABLE_SQL = """
+SELECT seq, value FROM change_records
+WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+  AND len(json_keys(value)) = len(list_distinct(json_keys(value)))
+  AND (json_type(value, '$.data') IS DISTINCT FROM 'OBJECT'
+       OR len(json_keys(value, '$.data')) = len(list_distinct(json_keys(value, '$.data'))))
+  AND (json_type(value, '$.old') IS DISTINCT FROM 'OBJECT'
+       OR len(json_keys(value, '$.old')) = len(list_distinct(json_keys(value, '$.old'))))
+"""
+
+ETL_REJECTS_SQL = f"""
+SELECT seq, value,
+       CASE WHEN value IS NULL OR NOT json_valid(value) THEN 'bad_json'
+            WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
+            WHEN seq NOT IN (SELECT seq FROM ({_READABLE_SQL})) THEN 'duplicate_key'
+            ELSE 'not_object' END AS reason
+FROM change_records
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR seq NOT IN (SELECT seq FROM ({_READABLE_SQL}))
+   OR (json_type(value, '$.database') = 'VARCHAR' AND json_extract_string(value, '$.database') = 'shopdb'
+       AND json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') IN {_KEPT}
+       AND json_type(value, '$.data') NOT IN ('OBJECT', 'NULL'))
+"""
+
+ETL_DROP_COUNTS_SQL = f"""
+SELECT reason, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT CASE WHEN json_type(value, '$.database') IS DISTINCT FROM 'VARCHAR'
+                   OR json_extract_string(value, '$.database') <> 'shopdb' THEN 'other_database'
+              WHEN json_type(value, '$.type') IS DISTINCT FROM 'VARCHAR'
+                   OR json_extract_string(value, '$.type') NOT IN {_KEPT} THEN 'other_type'
+              WHEN json_type(value, '$.data') IS NULL OR json_type(value, '$.data') = 'NULL'
+                   OR (json_type(value, '$.data') = 'OBJECT' AND len(json_keys(value, '$.data')) = 0)
+                   THEN 'empty_payload'
+         END AS reason
+  FROM ({_READABLE_SQL})
+) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+CHANGE_ENVELOPE_PARSE_SQL = f"""
+SELECT seq,
+       CASE WHEN json_type(value, '$.database') = 'VARCHAR' THEN json_extract_string(value, '$.database') END AS database,
+       CASE WHEN json_type(value, '$.table') = 'VARCHAR' THEN json_extract_string(value, '$.table') END AS table_name,
+       CASE WHEN json_type(value, '$.type') = 'VARCHAR' THEN json_extract_string(value, '$.type') END AS change_type,
+       CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) END AS event_ts,
+       CASE WHEN json_type(value, '$.xid') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(value, '$.xid') AS BIGINT) END AS xid,
+       coalesce(json_type(value, '$.old') = 'OBJECT', false) AS has_old,
+       CASE WHEN json_type(value, '$.data') = 'OBJECT' THEN 'object'
+            WHEN json_type(value, '$.data') = 'ARRAY' THEN 'array'
+            WHEN json_type(value, '$.data') IS NULL OR json_type(value, '$.data') = 'NULL' THEN 'null'
+            ELSE 'other' END AS payload_kind
+FROM ({_READABLE_SQL})
+"""
+
+CHANGE_TOPIC_INGEST_SQL = f"""
+SELECT c.seq, r.msg_partition, r.msg_offset, c.source_table, c.change_type, c.event_ts, c.payload
+FROM ({ETL_CLEAN_SQL}) c JOIN change_records r ON r.seq = c.seq
+"""

@@ -71,3 +71,7 @@ WITH lines AS (
 )
 SELECT word, CAST(count(*) AS INTEGER) AS cnt FROM (SELECT unnest(ws) AS word FROM ws) GROUP BY word
 """
+
+WORD_COUNT_STREAM_SQL = f"""
+SELECT word, cnt, '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS value FROM ({WORD_COUNT_SQL})
+"""
