@@ -101,18 +101,26 @@ def classify_changes(records: DataFrame, database: str = DEFAULT_DATABASE) -> Da
             .drop("data_null", "_repeated", "_brace"))
 
 
+def clean_rows(classified: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The clean records of a classified frame: seq, source_table, change_type, event_ts, payload."""
+    return (classified.filter(F.col("status") == CLEAN)
+            .select("seq", *extra_columns, "source_table", "change_type", "event_ts", "payload"))
+
+
+def reject_rows(classified: DataFrame) -> DataFrame:
+    """The quarantine of a classified frame: seq, value unchanged, reason."""
+    return classified.filter(F.col("status") == REJECT).select("seq", "value", "reason")
+
+
 def etl_clean(records: DataFrame, database: str = DEFAULT_DATABASE,
               extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Clean change records: seq, source_table, change_type, event_ts, payload."""
-    return (classify_changes(records, database)
-            .filter(F.col("status") == CLEAN)
-            .select("seq", *extra_columns, "source_table", "change_type", "event_ts", "payload"))
+    return clean_rows(classify_changes(records, database), extra_columns)
 
 
 def etl_rejects(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Quarantine: seq, value unchanged, reason."""
-    return (classify_changes(records, database).filter(F.col("status") == REJECT)
-            .select("seq", "value", "reason"))
+    return reject_rows(classify_changes(records, database))
 
 
 def etl_drop_counts(records: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -37,12 +37,12 @@ IMAGE_COLUMNS = {
 
 def image(spark: SparkSession, tables_dir: str, sink_table: str) -> DataFrame:
     """One sink table's final image, wide: row_key and its configured columns."""
-    return fold.wide_image(sync.dim_sync_batch(spark, tables_dir), sink_table, IMAGE_COLUMNS[sink_table])
+    return fold.wide_image(sync.final_images(spark, tables_dir), sink_table, IMAGE_COLUMNS[sink_table])
 
 
 def stored_images(spark: SparkSession, tables_dir: str, names: list[str]) -> dict[str, DataFrame]:
     """Wide images of ``names`` from one stored fold."""
-    cells = stored(sync.dim_sync_batch(spark, tables_dir)
+    cells = stored(sync.final_images(spark, tables_dir)
                    .filter(F.col("sink_table").isin(*names)))
     return {n: fold.wide_image(cells, n, IMAGE_COLUMNS[n]) for n in names}
 

@@ -41,8 +41,11 @@ def inputs(spark: SparkSession, tables_dir: str, before_seq: int | None = None)
     return SyncInputs(records, tables.config_rows(spark, tables_dir), changes)
 
 
-def routed(inp: SyncInputs, database: str = changelog.DEFAULT_DATABASE) -> DataFrame:
-    clean = changelog.etl_clean(inp.records, database, extra_columns=("value",))
+def routed(inp: SyncInputs, database: str = changelog.DEFAULT_DATABASE,
+           classified: DataFrame | None = None) -> DataFrame:
+    if classified is None:
+        classified = changelog.classify_changes(inp.records, database)
+    clean = changelog.clean_rows(classified, extra_columns=("value",))
     return routing.route_changes(clean, config.config_timeline(inp.rows, inp.changes), keep=("value",))
 
 
@@ -95,10 +98,22 @@ def dim_cell_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells(inputs(spark, tables_dir))
 
 
-def dim_sync_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def final_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final images of the whole change topic, computed without writing: sink_table, row_key,
+    column, value."""
     return images(inputs(spark, tables_dir))
 
 
+def dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole batch job with all its outputs (see :func:`run_dim_sync_batch`) under
+    ``out_dir`` (a new folder of the shared checkpoint folder by default) and return the image
+    tables it wrote."""
+    from dimflow.session import new_work_dir
+
+    paths = run_dim_sync_batch(spark, tables_dir, out_dir or new_work_dir(spark, "dim-sync"))
+    return read_images(spark, paths["images"])
+
+
 def dim_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = inputs(spark, tables_dir)
     return fold.tombstones(cells(inp), config.sink_table_resets(inp.changes),
@@ -157,17 +172,35 @@ def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch
     out = out_dir.rstrip("/")
     paths = {"quarantine": f"{out}/quarantine", "cell_log": f"{out}/cell_log",
              "table_actions": f"{out}/table_actions", "images": f"{out}/images"}
-    rejects = changelog.etl_rejects(inp.records, database).select(
-        "seq", F.lit(None).cast("string").alias("sink_table"), "value", "reason")
-    route = routed(inp, database)
-    write_batch(rejects.unionByName(routing.routing_rejects(route)), paths["quarantine"], batch_id)
-    write_batch(routing.cell_log(route), paths["cell_log"], batch_id, partition_by=("sink_table",))
+    # Parsed once for both outputs; kept on the executors between the two writes.
+    classified = changelog.classify_changes(inp.records, database).persist()
+    try:
+        rejects = changelog.reject_rows(classified).select(
+            "seq", F.lit(None).cast("string").alias("sink_table"), "value", "reason")
+        route = routed(inp, database, classified)
+        write_batch(rejects.unionByName(routing.routing_rejects(route)), paths["quarantine"], batch_id)
+        write_batch(routing.cell_log(route), paths["cell_log"], batch_id, partition_by=("sink_table",))
+    finally:
+        classified.unpersist()
     write_batch(config.sink_ddl_actions(inp.changes), paths["table_actions"], batch_id)
-    logged = spark.read.parquet(paths["cell_log"])
+    logged = spark.read.schema(CELL_LOG_SCHEMA).option("basePath", paths["cell_log"]).parquet(
+        f"{paths['cell_log']}/batch_id=*")
     write_images(fold.image_cells(logged, config.sink_table_resets(inp.changes)), paths["images"])
     return paths
 
 
+# Column types of the written cell log (sink_table and batch_id are folder names).
+CELL_LOG_SCHEMA = ("seq bigint, sink_family string, row_key string, op_type string, column string, "
+                   "value string, sink_table string, batch_id bigint")
+
+IMAGE_SCHEMA = "row_key string, column string, value string, sink_table string"
+
+
+def read_images(spark: SparkSession, images_dir: str) -> DataFrame:
+    """The image tables written by the job: sink_table, row_key, column, value."""
+    return spark.read.schema(IMAGE_SCHEMA).parquet(images_dir).select(*fold.IMAGE_COLUMNS)
+
+
 # The queries above stated in SQL over the same tables (DuckDB dialect). The envelope is read
 # with DuckDB's JSON functions; a key repeated in the envelope, its payload or its old values
 # makes the record unreadable, as in the Spark job.

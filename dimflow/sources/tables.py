@@ -31,22 +31,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan of fewer splits than the cluster has cores over all cores.
 
     Text that is parsed or split row by row costs far more than moving it; a table stored as one
-    large file would otherwise be parsed by one task. A scan that already has enough splits (any
-    table of real size) is left as it is, with no shuffle."""
+    large file would otherwise be parsed by one task. Rows are hashed on ``key`` (unique in the
+    table), which needs no sort to stay the same when a task is retried. A scan that already has
+    enough splits (any table of real size) is left as it is, with no shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shop database change topic: seq (arrival order), broker position and value text."""
     return spread(read_table(spark, tables_dir, "change_records").select(
-        "seq", "msg_partition", "msg_offset", "value"))
+        "seq", "msg_partition", "msg_offset", "value"), "seq")
 
 
 def config_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = None,
