@@ -85,9 +85,9 @@ def sku_order_summary(facts: DataFrame, sku_images: DataFrame, window: str = "1
     copies of a detail: distinct orders, units and amounts, with the sku's name, spu, trademark and
     category names from ``sku_images`` (the output of :func:`sku_chain` joined with the sku image).
 
-    Windows start at local midnight of the shop's zone."""
-    local = local_timestamp_ntz("ts_ms", zone).cast("timestamp")
-    df = first_copies(facts).withColumn("_local", local)
+    Windows are taken over the zone-free wall-clock time, so a day window starts at local midnight
+    of ``zone`` whatever the session's zone."""
+    df = first_copies(facts).withColumn("_local", local_timestamp_ntz("ts_ms", zone))
     agg = (df.groupBy(F.window("_local", window).alias("w"), "sku_id")
            .agg(F.countDistinct("order_id").alias("order_count"),
                 F.sum("sku_num").cast("long").alias("sku_num"),
@@ -127,8 +127,8 @@ def fact_table_split(records: DataFrame, database: str = DEFAULT_DATABASE) -> Da
     df = df.withColumn("old", old)
     data = F.col("payload")
     t, ty = F.col("source_table"), F.col("change_type")
-    new_num = F.try_element_at(data, F.lit("sku_num")).cast("long")
-    old_num = F.try_element_at(F.col("old"), F.lit("sku_num")).cast("long")
+    new_num = F.try_element_at(data, F.lit("sku_num")).try_cast("long")
+    old_num = F.try_element_at(F.col("old"), F.lit("sku_num")).try_cast("long")
     status_changed = F.coalesce(F.array_contains(F.map_keys("old"), "order_status"), F.lit(False))
     topic = (F.when((t == "cart_info") & ((ty == "insert") | ((ty == "update") & (new_num > old_num))),
                     F.lit(TOPIC_CART_ADD))

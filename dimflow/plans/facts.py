@@ -249,3 +249,24 @@ LEFT JOIN ({wide_image_sql('dim_user_info')}) u ON CAST(f.user_id AS VARCHAR) =
 """
 
 ORDER_DETAILS_BY_DAY_SQL = f"SELECT *, strftime({_LOCAL_TS}, '%Y%m%d') AS dt FROM order_details"
+
+SKU_ORDER_SUMMARY_SQL = f"""
+WITH firsts AS (
+    SELECT * FROM order_details QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms) = 1
+), days AS (
+    SELECT *, CAST(floor((ts_ms + 8 * 3600 * 1000) / 86400000) AS BIGINT) AS day_no FROM firsts
+), agg AS (
+    SELECT day_no, sku_id, count(DISTINCT order_id) AS order_count, CAST(sum(sku_num) AS BIGINT) AS sku_num,
+           sum(split_original_amount) AS original_amount, sum(split_activity_amount) AS activity_amount,
+           sum(split_coupon_amount) AS coupon_amount, sum(split_total_amount) AS total_amount
+    FROM days GROUP BY day_no, sku_id
+)
+SELECT strftime(make_timestamp(a.day_no * 86400 * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((a.day_no + 1) * 86400 * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       a.sku_id, a.order_count, a.sku_num, a.original_amount, a.activity_amount, a.coupon_amount,
+       a.total_amount, n.sku_name, n.spu_name, n.tm_name, n.category3_name
+FROM agg a
+LEFT JOIN (SELECT c.sku_key, s.sku_name, c.spu_name, c.tm_name, c.category3_name
+           FROM ({LOOKUP_SKU_CHAIN_SQL}) c JOIN ({wide_image_sql('dim_sku_info')}) s ON c.sku_key = s.row_key) n
+  ON CAST(a.sku_id AS VARCHAR) = n.sku_key
+"""
