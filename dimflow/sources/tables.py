@@ -81,6 +81,17 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines").select("seq", "line")
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text read from a TCP socket as a stream: seq and line.
+
+    The socket source keeps no offsets across restarts and runs in one task, so it serves trials;
+    a deployment reads its text from a topic. ``seq`` is the arrival time in microseconds (lines
+    received at the same instant share it). Nothing connects until a query on it starts."""
+    return (spark.readStream.format("socket").option("host", host).option("port", str(port))
+            .option("includeTimestamp", "true").load()
+            .select(F.unix_micros("timestamp").alias("seq"), F.col("value").alias("line")))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
 

@@ -128,3 +128,16 @@ def test_word_count_stream_restart(spark, scratch):
     q.awaitTermination()
     got = {(r.word, r.cnt, r.value) for r in jobs.latest_topic_counts(spark, topic).collect()}
     assert got == {("a", 3, "(a,3)"), ("b", 2, "(b,2)"), ("", 1, "(,1)")}
+
+
+def test_socket_lines_feed_the_word_count_plan(spark):
+    from dimflow.operators import words as word_ops
+    from dimflow.sources import tables
+
+    lines = tables.socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming
+    assert lines.columns == ["seq", "line"]
+    assert dict(lines.dtypes) == {"seq": "bigint", "line": "string"}
+    counts = word_ops.word_count(word_ops.words(lines))
+    assert counts.isStreaming and counts.columns == ["word", "cnt"]
+    assert not spark.streams.active
