@@ -6,8 +6,8 @@ key's last row delete and after the table's last reset (a drop asked for by a co
 The fold is built to stay balanced when one key carries a large share of all rows (a sku with a
 price update every few seconds): cells are first reduced per (sink_table, row_key, column) with a
 partial aggregate, so each map task sends one row per cell it saw, not one per change. Only then is
-the key's last delete compared with its cells, on data the size of the image. Resets are one row per
-configuration event and are broadcast into the scan.
+the key's last delete compared with its cells, on data the size of the image. Resets, one row per
+sink table once grouped, are broadcast into the scan after a size check.
 
 This order is exact: if the newest cell of a column is older than the key's last delete, so is
 every other cell of that column.
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.operators.lookup import broadcast_if_small
+
 IMAGE_COLUMNS = ["sink_table", "row_key", "column", "value"]
 
 
@@ -25,7 +27,7 @@ def after_resets(cells: DataFrame, resets: DataFrame) -> DataFrame:
     """Cells and deletes newer than their sink table's last reset. ``resets`` holds
     (sink_table, reset_seq) rows, one or more per table."""
     last = resets.groupBy("sink_table").agg(F.max("reset_seq").alias("_reset_seq"))
-    joined = cells.join(F.broadcast(last), "sink_table", "left")
+    joined = cells.join(broadcast_if_small(last), "sink_table", "left")
     return (joined.filter(F.col("_reset_seq").isNull() | (F.col("seq") > F.col("_reset_seq")))
             .drop("_reset_seq"))
 
@@ -62,7 +64,7 @@ def tombstones(cells: DataFrame, resets: DataFrame, existing: DataFrame) -> Data
     states = cell_states(cells, resets)
     dead = states.filter(F.col("column").isNull()
                          & (F.col("last_cell_seq").isNull() | (F.col("last_cell_seq") < F.col("seq"))))
-    tables = F.broadcast(existing.select("sink_table").distinct())
+    tables = broadcast_if_small(existing.select("sink_table").distinct())
     return dead.join(tables, "sink_table", "left_semi").select(
         "sink_table", "row_key", F.col("seq").alias("deleted_seq"))
 

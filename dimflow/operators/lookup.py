@@ -14,15 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that broadcast_if_small broadcasts.
+# Largest side that broadcast_if_small broadcasts: rows, and bytes of the rows as JSON text.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged (the
-    planner then picks a shuffle join). Counting runs one job; use it on small inputs only."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows taking at most ``max_bytes``
+    as JSON text, else ``df`` unchanged (the planner then picks a shuffle join). One job measures
+    both over at most ``max_rows + 1`` rows; use it on sides that are small by design."""
+    size = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
+                                       F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes else df
 
 
 def key_text(col) -> Column:

@@ -19,3 +19,15 @@ def test_broadcast_only_when_small(spark):
     df = spark.range(50)
     assert "broadcast" in broadcast_if_small(df, 100)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in broadcast_if_small(df, 10)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def plan(df):
+    return df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_bounded_by_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(20)], "id bigint, text string")
+    assert "broadcast" in plan(broadcast_if_small(df, max_rows=100, max_bytes=1 << 20))
+    assert "broadcast" not in plan(broadcast_if_small(df, max_rows=100, max_bytes=1000))
+    empty = df.limit(0)
+    assert "broadcast" in plan(broadcast_if_small(empty, max_rows=100, max_bytes=0))
