@@ -19,15 +19,22 @@ DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows taking at most ``max_bytes``
-    as JSON text, else ``df`` unchanged (the planner then picks a shuffle join). One job measures
-    both over at most ``max_rows + 1`` rows; use it on sides that are small by design."""
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows taking at most ``max_bytes`` as JSON text. One
+    job measures both over at most ``max_rows + 1`` rows; use it on sides that are small by
+    design."""
     size = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns])))
     probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
                                        F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
-    return F.broadcast(df) if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes else df
+    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when :func:`fits_broadcast`, else ``df`` unchanged (the planner then
+    picks a shuffle join)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def key_text(col) -> Column:

@@ -3,7 +3,10 @@ and cutting payloads to the configured columns, down to the cell log sent to the
 
 The configuration timeline is tiny (one row per configuration event). It is broadcast after a size
 check, so the change topic is never shuffled for routing; the join keeps ``source_table`` as its
-equi key and checks the validity interval as a condition.
+equi key and checks the validity interval as a condition. Should the timeline ever be too large to
+broadcast, the join is salted: each record gets one of ``salt_buckets`` salts from a hash of its
+seq and the timeline is copied once per salt, so a table carrying a third of all records is
+spread over that many tasks and every record still meets every event of its table.
 """
 
 from __future__ import annotations
@@ -12,26 +15,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.config import kept_columns
-from dimflow.operators.lookup import broadcast_if_small
+from dimflow.operators.lookup import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 # The change type travels as its own column; a payload key of this name is never a cell.
 OP_TYPE = "op_type"
 
+# Salts of the shuffle join used when the timeline is too large to broadcast.
+DEFAULT_SALT_BUCKETS = 64
+
 ROUTED_COLUMNS = ["seq", "source_table", "sink_table", "sink_family", "sink_row_key",
                   "sink_columns", "op_type", "data"]
 
 
-def route_changes(clean: DataFrame, timeline: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def route_changes(clean: DataFrame, timeline: DataFrame, keep: tuple[str, ...] = (),
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Pair each clean record with the configuration event in force for its table at its arrival:
     the event of the same source table with the greatest valid_from below the record's seq. Records
     without one, or governed by a delete, are dropped."""
-    cfg = broadcast_if_small(timeline.select(
+    cfg = timeline.select(
         F.col("source_table").alias("cfg_table"), "valid_from", "valid_to", "op",
-        "sink_table", "sink_family", "sink_row_key", "sink_columns"))
+        "sink_table", "sink_family", "sink_row_key", "sink_columns")
     cond = ((F.col("source_table") == F.col("cfg_table"))
             & (F.col("valid_from") < F.col("seq"))
             & (F.col("valid_to").isNull() | (F.col("seq") <= F.col("valid_to"))))
-    joined = clean.join(cfg, cond, "inner").filter(F.col("op") != F.lit("d"))
+    if fits_broadcast(cfg, max_broadcast_rows):
+        joined = clean.join(F.broadcast(cfg), cond, "inner")
+    else:
+        salted = clean.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
+        copies = cfg.withColumn("_cfg_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        joined = (salted.join(copies, cond & (F.col("_salt") == F.col("_cfg_salt")), "inner")
+                  .drop("_salt", "_cfg_salt"))
+    joined = joined.filter(F.col("op") != F.lit("d"))
     return joined.select(
         "seq", *keep, "source_table", "sink_table", "sink_family", "sink_row_key", "sink_columns",
         F.col("change_type").alias(OP_TYPE), F.col("payload").alias("data"))

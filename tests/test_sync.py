@@ -164,3 +164,26 @@ def test_merge_equals_full_fold_and_is_idempotent(spark):
     assert {tuple(r) for r in merged.select(*fold.IMAGE_COLUMNS).collect()} == full
     again = fold.merge_images(merged, rest, resets)
     assert {tuple(r) for r in again.select(*fold.IMAGE_COLUMNS).collect()} == full
+
+
+def test_salted_routing_equals_broadcast_routing(spark):
+    rows = [("sku_info", "dim_sku", "id,price", "info", "id"), ("user_info", "dim_user", "id,name", "info", "id")]
+    events = [cfg_event(30, "u", before=cfg("sku_info", "dim_sku", "id,price"),
+                        after=cfg("sku_info", "dim_sku", "id")),
+              cfg_event(60, "d", before=cfg("user_info", "dim_user", "id,name")),
+              cfg_event(80, "c", after=cfg("user_info", "dim_user", "id"))]
+    # Mostly one hot table, a table without configuration and records on event boundaries.
+    changes = ([change(s, "sku_info", "update", {"id": s % 5, "price": str(s)}) for s in range(0, 120, 2)]
+               + [change(s, "user_info", "insert", {"id": s, "name": "n"}) for s in (1, 31, 61, 63, 81, 83)]
+               + [change(s, "cart_info", "insert", {"id": s}) for s in (3, 5)])
+    rows_df = spark.createDataFrame(rows, ROWS)
+    timeline = config.config_timeline(rows_df, spark.createDataFrame(events, CFG))
+    clean = changelog.etl_clean(spark.createDataFrame(changes, "seq bigint, value string"),
+                                extra_columns=("value",))
+    broadcast = routing.route_changes(clean, timeline, keep=("value",))
+    salted = routing.route_changes(clean, timeline, keep=("value",), max_broadcast_rows=0, salt_buckets=7)
+    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    got = sorted(tuple(r) for r in salted.collect())
+    assert got == sorted(tuple(r) for r in broadcast.collect())
+    # user_info is deleted from 60 to its re-creation at 80; cart_info has no configuration.
+    assert {r[0] for r in got} == set(range(0, 120, 2)) | {1, 31, 81, 83}
