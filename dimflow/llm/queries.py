@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import bpe
+from dimflow.llm import bpe, minhash, quality, toxicity
+from dimflow.llm.common import held_out
 from dimflow.sources.tables import read_table
 
 
@@ -28,3 +29,31 @@ def token_digests(encoded: DataFrame) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that may teach a classifier: labelled, and not held out."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic").where(~held_out())
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def decided(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from labelled documents."""
+    model = toxicity.fit(labelled_documents(spark, tables_dir))
+    return decided(toxicity.scored(read_table(spark, tables_dir, "documents"), model), 0.5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document by the vote of its most similar labelled documents."""
+    model = quality.fit(labelled_documents(spark, tables_dir))
+    return decided(quality.scored(read_table(spark, tables_dir, "documents"), model), 0.3)
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, compared on four-word shingles."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=4, percent=80)
