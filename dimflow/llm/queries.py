@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import bpe, minhash, quality, toxicity
+from dimflow.llm import bpe, minhash, nearest, quality, toxicity, vector_copies
 from dimflow.llm.common import held_out
 from dimflow.sources.tables import read_table
 
@@ -57,3 +57,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, compared on four-word shingles."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=4, percent=80)
+
+
+def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return vector_copies.near_duplicates(read_table(spark, tables_dir, "embeddings"), least=0.98)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
