@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import bpe, minhash, nearest, quality, toxicity, vector_copies
+from dimflow.llm import bpe, html_text, minhash, mixing, nearest, quality, toxicity, vector_copies
 from dimflow.llm.common import held_out
 from dimflow.sources.tables import read_table
 
@@ -68,3 +68,13 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighing 1, 2, 3 in turn, takes from each document."""
+    return mixing.mixed(read_table(spark, tables_dir, "documents"), weights=(1, 2, 3), most=3)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extracted(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
