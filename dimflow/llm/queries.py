@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import bpe, html_text, minhash, mixing, nearest, quality, toxicity, vector_copies
+from dimflow.llm import bpe, html_text, minhash, mixing, nearest, personal_data, quality, token_files, toxicity, vector_copies
 from dimflow.llm.common import held_out
 from dimflow.sources.tables import read_table
 
@@ -78,3 +78,21 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return html_text.extracted(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens written to compressed files and read back: where they start, how
+    many there are, the end token included, and their checksum."""
+    read = token_files.written_and_read(read_table(spark, tables_dir, "documents"),
+                                        tokenizer_file("word_bpe_49k.json", tokenizer_dir), end=2)
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts per kind and a digest of what the strict
+    patterns find, and all spans."""
+    found = personal_data.located(read_table(spark, tables_dir, "documents"))
+    counts = [personal_data.n_spans("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), *counts,
+                        F.sha2(personal_data.span_text("base"), 256).alias("base_sha256"),
+                        personal_data.span_text("spans").alias("spans"))
