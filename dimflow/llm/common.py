@@ -24,6 +24,15 @@ def stored(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of up to some 60 bytes that are sent to every executor instead of moving the other side.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """Marks stored, narrow rows for a broadcast join if they are few; else Spark joins by shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

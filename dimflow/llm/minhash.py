@@ -7,7 +7,8 @@ pass by their full sets, and the links are joined to components.
 
 A band's bucket can be large, so its texts are first compared with one of them only. Afterwards
 most belong to one component. Only texts of a bucket that are still apart are then compared with
-each other, so every candidate pair is either compared or already in one component.
+each other, in large buckets block by block, so every candidate pair is either compared or already
+in one component.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import slices, stored, text_or_empty
+from dimflow.llm.common import slices, small_side, stored, text_or_empty
 from dimflow.llm.components import connected_components
 
 BANDS, ROWS = 26, 5
 HASHES = BANDS * ROWS
 CACHED_WORDS = 400_000
-BROADCAST_IDS = 2_000_000
+# Buckets up to this size give pairs; larger ones are compared in blocks that return links only.
+PAIRED = 24
+BLOCK = 512
 
 _draw = np.random.default_rng(20240301)
 MULTIPLIERS = (_draw.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -106,30 +109,88 @@ def _compared(pairs: DataFrame, values: DataFrame, passes) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets have at least ``percent`` of their union in common."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    merged = np.concatenate([x, y])
+    merged.sort()
+    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return 100 * common >= percent * (len(merged) - common)
+
+
+def least_agreement(percent: int) -> float:
+    """Equal minima below which a pair is not compared further: five standard deviations under
+    what a pair at the limit has on average."""
+    share = percent / 100
+    return HASHES * (share - 5 * (share * (1 - share) / HASHES) ** 0.5)
+
+
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose shingle sets have at least ``percent`` of their union in common.
 
     Signatures sort out pairs that are at least five standard deviations below; the others are
     decided on full sets, which are built again from the texts of the documents concerned."""
-    margin = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
+    least = least_agreement(percent)
 
     def alike(x, y) -> bool:
-        return np.count_nonzero(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)) >= margin * HASHES
+        return np.count_nonzero(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)) >= least
 
-    def linked(x, y) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-            return False
-        merged = np.concatenate([x, y])
-        merged.sort()
-        common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-        return 100 * common >= percent * (len(merged) - common)
+    def close(x, y) -> bool:
+        return linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
 
     pairs = stored(_compared(pairs, nodes.select("node", "signature"), alike), "alike")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), width), "sets", "lz4")
-    return stored(_compared(pairs, sets, linked), "confirmed")
+    sets = stored(shingle_sets(docs.join(small_side(wanted), "doc_id", "left_semi"), width), "sets", "lz4")
+    return stored(_compared(pairs, sets, close), "confirmed")
+
+
+def _large_buckets(apart: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts of large buckets (bucket, band, n, node, component) that are still apart.
+
+    A bucket is cut into blocks, and each pair of blocks is a task of bounded size. It compares
+    signatures, then full sets, and returns only links that join components that were apart."""
+    ids = stored(apart.select(F.col("node").alias("doc_id")).distinct(), "large-ids")
+    sets = stored(shingle_sets(docs.join(small_side(ids), "doc_id", "left_semi"), width).withColumnRenamed("id", "node")
+                  .join(nodes.select("node", "signature"), "node"), "large-sets", "lz4")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks.cast("long")).cast("int")
+    sent = (apart.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(sets, "node")
+            .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "band", "own", "node", "component", "signature", "shingles"))
+    least = least_agreement(percent)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        side = rows["own"].to_numpy()
+        a, b = np.flatnonzero(side == rows["low"][0].as_py()), np.flatnonzero(side == rows["high"][0].as_py())
+        minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        ids, parts = rows["node"].to_numpy(), rows["component"].to_numpy()
+        equal, met = np.zeros((len(a), len(b)), np.int16), np.zeros((len(a), len(b)), bool)
+        for band in range(BANDS):
+            whole = np.ones_like(met)
+            for i in range(band * ROWS, band * ROWS + ROWS):
+                same = minima[a, i][:, None] == minima[b, i]
+                equal += same
+                whole &= same
+            if band < rows["band"][0].as_py():  # a pair that met in an earlier band was compared there
+                met |= whole
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+        merged, links = {}, []
+
+        def root(part: int) -> int:
+            while part in merged:
+                part = merged[part]
+            return part
+
+        for i, j in zip(*np.nonzero((equal >= least) & ~met & (parts[a][:, None] != parts[b]))):
+            x, y = a[i], b[j]
+            one, two = root(parts[x]), root(parts[y])
+            if one != two and linked(sets[x], sets[y], percent):
+                merged[max(one, two)] = min(one, two)
+                links.append((ids[x], ids[y]))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return sent.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -145,7 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    .agg(F.min("doc_id").alias("node"), F.any_value("signature").alias("signature")), "nodes")
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * (4 * ROWS) + 1, F.lit(4 * ROWS))))
-    banded = nodes.select("node", F.explode(band).alias("bucket"))
+    banded = nodes.select("node", F.posexplode(band).alias("band", "bucket"))
     hubs = stored(banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"), "hubs")
     members = stored(banded.join(hubs, "bucket"), "members")
@@ -156,11 +217,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2")
     apart = stored(apart.where("node != hub").join(mixed.select("bucket"), "bucket", "left_semi"), "apart")
+    sizes = stored(apart.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED), "large-buckets")
+    large = _large_buckets(apart.join(sizes, "bucket"), nodes, docs, width, percent)
+    apart = apart.join(sizes, "bucket", "left_anti")
     left = apart.select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"))
     right = apart.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"))
     rest = left.join(right, "bucket").where("ca < cb").select("a", "b").distinct()
     second = confirmed(rest, nodes, docs, width, percent)
-    parts = connected_components(parts.toDF("a", "b").union(second))
+    parts = connected_components(parts.toDF("a", "b").union(second).union(large))
 
     component = stored(nodes.select("digest", "node").join(parts, "node", "left")
                        .select("digest", F.coalesce("component", "node").alias("found")), "by-digest")
@@ -168,3 +232,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("found")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+
+
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, of one document per group of near-duplicates."""
+    copies = stored(near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct(), "copies")
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import WORD_PATTERN, stored, text_or_empty
+from dimflow.llm.common import WORD_PATTERN, small_side, stored, text_or_empty
 
 BINS = 4096
 EXACT_FROM = 1 << 16
@@ -120,3 +120,13 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3
     return (sized.join(picked, "doc_id", "left").withColumn("copy", copy)
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * (F.col("rounds") + (F.col("copy") <= F.coalesce("picks", F.lit(0))).cast("int"))).alias("taken")))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 17) -> DataFrame:
+    """The mix itself: the rows of ``docs``, all columns, each as often as it is taken."""
+    taken = mixed(docs, weights, most, seed).where("taken > 0")
+    times = stored(taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_times")), "times")
+    # Rows that share a doc_id share what is taken of them, rounded up.
+    return (docs.join(small_side(times), "doc_id")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil("_times").cast("int"))))
+            .select(*[docs[c] for c in docs.columns]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import stored, text_or_empty
+from dimflow.llm.common import small_side, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -126,17 +126,18 @@ def _learnt(occurrences: DataFrame) -> DataFrame:
 def located(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text (doc_id, text).
 
-    Returns doc_id, text, ``base`` (spans of the strict patterns) and ``spans`` (these and what
+    Returns doc_id, text_hash, ``base`` (spans of the strict patterns) and ``spans`` (these and what
     their contexts led to), each a list of start, kind (its place in ``KINDS``) and end in code
     points, end exclusive, ordered by start and kind. Null texts are read as empty. Every input row gives
     a row, and rows that share a doc_id are kept apart."""
-    found = stored(base_spans(docs.select("doc_id", text_or_empty().alias("text"))).drop("text")
+    found = stored(base_spans(docs.select("doc_id", text_or_empty().alias("text")))
+                   .withColumn("text_hash", F.xxhash64("text")).drop("text")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     occurrences = stored(_occurrences(found), "instances")
     more = (occurrences.where("seed is null").join(_learnt(occurrences), ["word", "shape"])
             .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
     return (found.join(more, "row", "left")
-            .select("doc_id", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(
+            .select("doc_id", "text_hash", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(
                 "array<struct<start:int,kind:int,end:int>>")))).alias("spans")))
 
 
@@ -160,3 +161,17 @@ def masked(text: str, spans: str) -> Column:
             a["out"], F.substr(F.col(text), a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.get(names, s["kind"]), F.lit("]"))).alias("out"),
         F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(a["out"], F.substr(F.col(text), a["at"] + 1)))
     return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, with personal data in their texts masked. A column
+    ``n_chars`` follows the new text."""
+    found = stored(located(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                                                                   F.col("spans").alias("_spans")).dropDuplicates(["_id", "_hash"]), "masks")
+    text = F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text"))
+    done = docs.join(small_side(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    done = done.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        done = done.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), length).otherwise(F.col("n_chars")))
+    return done.select(docs.columns)

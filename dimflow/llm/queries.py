@@ -25,10 +25,10 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     return token_digests(bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), coder))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
 def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

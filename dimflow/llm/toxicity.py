@@ -173,3 +173,15 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInArrow(
         run, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below the threshold."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = shared.value.score
+        for batch in slices(batches):
+            yield batch.filter(pa.array([score(t.as_py() or "") < threshold for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
