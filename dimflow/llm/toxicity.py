@@ -88,41 +88,49 @@ def train(texts: list[str], toxic: list[int], prior: float, dims: int = 4, steps
     base = float(np.log(prior / (1 - prior)))
     if len(set(label)) < 2:
         return ToxicityModel({}, base)
+    # The first reading counts in how many documents of each class an n-gram occurs, which tells
+    # whether it carries a signal at all. Only those that do are weighted in the second.
     number: dict[str, int] = {}
-    grams_of: dict[str, tuple[list[int], float]] = {}
+    grams_of: dict[str, np.ndarray] = {}
+    counts = np.zeros((2, 1 << 16))
+    for i, toxic_text in zip(kept, label):
+        words = dict.fromkeys(texts[i].split())
+        for word in words:
+            if word not in grams_of:
+                grams_of[word] = np.array([number.setdefault(g, len(number)) for g in subwords(word)], np.int32)
+        while len(number) > counts.shape[1]:
+            counts = np.pad(counts, ((0, 0), (0, counts.shape[1])))
+        if words:
+            counts[int(toxic_text), np.unique(np.concatenate([grams_of[word] for word in words]))] += 1
+    n1, n0 = label.sum(), len(label) - label.sum()
+    f0, f1 = counts[:, :len(number)]
+    share = (f1 + f0) / (n1 + n0)
+    spread = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-9
+    telling = (np.abs(f1 / n1 - f0 / n0) / spread > telling_from) & (f1 + f0 >= 2)
+    names = [name for name, told in zip(number, telling) if told]
+    if not names:
+        return ToxicityModel({}, base)
+    place = np.cumsum(telling) - 1
+    told_by = {word: (place[grams[telling[grams]]].tolist(), gain / len(grams)) for word, grams in grams_of.items() if telling[grams].any()}
+    del number, grams_of, counts
     rows, columns, values = [], [], []
     for row, i in enumerate(kept):
         words = texts[i].split()
         bag: dict[int, float] = defaultdict(float)
         for word, count in Counter(words).items():
-            if word not in grams_of:
-                grams = subwords(word)
-                grams_of[word] = [number.setdefault(g, len(number)) for g in grams], 1 / max(1, len(grams))
-            grams, share = grams_of[word]
-            share *= count / len(words)
-            for gram in grams:
-                bag[gram] += share
+            if word in told_by:
+                grams, weight = told_by[word]
+                for gram in grams:
+                    bag[gram] += weight * count / len(words)
         rows.append(np.full(len(bag), row))
         columns.append(np.fromiter(bag, np.int64, len(bag)))
         values.append(np.fromiter(bag.values(), np.float64, len(bag)))
     row, column, value = map(np.concatenate, (rows, columns, values))
-    # Document frequencies by class tell which n-grams carry a signal at all.
-    n1, n0 = label.sum(), len(label) - label.sum()
-    f1 = np.bincount(column, label[row], len(number))
-    f0 = np.bincount(column, 1 - label[row], len(number))
-    share = (f1 + f0) / (n1 + n0)
-    spread = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-9
-    telling = (np.abs(f1 / n1 - f0 / n0) / spread > telling_from) & (f1 + f0 >= 2)
-    mask = telling[column]
-    row, column, value = row[mask], column[mask], value[mask] * gain
-    ids, column = np.unique(column, return_inverse=True)
-    if not len(ids):
-        return ToxicityModel({}, base)
     by_column = np.argsort(column, kind="stable")
-    starts = np.searchsorted(column[by_column], np.arange(len(ids)))
+    starts = np.searchsorted(column[by_column], np.arange(len(names)))
 
     rng = np.random.default_rng(7)
-    vectors = rng.normal(0, 0.1, (len(ids), dims))
+    vectors = rng.normal(0, 0.1, (len(names), dims))
     softmax = rng.normal(0, 0.5, (dims, 2))
     bias = np.zeros(2)
     params = [vectors, softmax, bias]
@@ -137,14 +145,13 @@ def train(texts: list[str], toxic: list[int], prior: float, dims: int = 4, steps
         chance /= chance.sum(1, keepdims=True)
         error = (chance - target) * balance
         back = (error @ softmax.T)[row[by_column]] * value[by_column, None]
-        slopes = [np.add.reduceat(back, starts) + decay * vectors / len(ids) ** 0.5, mean.T @ error, error.sum(0)]
+        slopes = [np.add.reduceat(back, starts) + decay * vectors / len(names) ** 0.5, mean.T @ error, error.sum(0)]
         for p, slope, (first, second) in zip(params, slopes, moments):
             first += 0.1 * (slope - first)
             second += 0.001 * (slope**2 - second)
             p -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-10)
-    names = list(number)
     weights = gain * (vectors @ (softmax[:, 1] - softmax[:, 0]))
-    return ToxicityModel({names[i]: float(w) for i, w in zip(ids, weights)}, float(bias[1] - bias[0]) + base)
+    return ToxicityModel(dict(zip(names, map(float, weights))), float(bias[1] - bias[0]) + base)
 
 
 def fit(labelled: DataFrame, per_class: int = 1500) -> ToxicityModel:
