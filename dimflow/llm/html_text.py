@@ -41,8 +41,9 @@ navigation|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|comments
 complementary|alert|skip|tags?|toc)(?=$|[\s_-])""".replace("\n", ""), re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
-                 r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+# What a tag matched is not given back, so that pages of unclosed tags take no longer than others.
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^<>"']|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
+                 r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>""", re.S | re.I)
 
 
 @dataclass

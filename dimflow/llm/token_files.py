@@ -11,7 +11,9 @@ task is replaced as a whole.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,6 +89,8 @@ def decode_segment(block: dict, segment: int, count: int, table: FrequencyTable)
         out[first:first + len(x)] = ids
         x = table.width[ids] * (x >> bits) + slot - table.start[ids]
         low = np.flatnonzero(x < LOW)
+        if at + len(low) > len(words):
+            raise ValueError(f"segment {segment} of a token block is damaged")
         if len(low):
             x[low] = (x[low] << WORD) | words[at:at + len(low)]
             at += len(low)
@@ -96,9 +100,17 @@ def decode_segment(block: dict, segment: int, count: int, table: FrequencyTable)
     return out
 
 
+# ASCII letters and the symbols after them, the apostrophe aside, which may begin a token of its own.
+PLAIN_PIECE = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 class PieceTokenizer:
-    """A tokenizer of the ``tokenizers`` library whose tokens never span blanks, with a memory for
-    blank-separated pieces. New pieces are encoded in one call, a special token between them."""
+    """A tokenizer of the ``tokenizers`` library that lower-cases and whose tokens span neither
+    blanks nor a letter and a symbol, with a memory for blank-separated pieces.
+
+    The library's model encodes new words of ASCII letters directly, since its normalizer and
+    splitter have nothing else to do on them. Other new pieces go through the whole tokenizer in
+    one call, a special token between them."""
 
     def __init__(self, definition: str, end: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -107,27 +119,47 @@ class PieceTokenizer:
         self.tokenizer, self.end = Tokenizer.from_str(definition), np.array([end], np.uint16).tobytes()
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark, self.mark_id = special[0]
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"": b""}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+
+    def _plain(self, letters: str, symbols: str) -> bytes:
+        """Ids of a word of ASCII letters and of the symbols after it."""
+        pieces, letters = self.pieces, letters.lower()
+        word = pieces.get(letters)
+        if word is None:
+            word = pieces[letters] = array("H", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if symbols not in pieces:
+            pieces[symbols] = self._ids(symbols)
+        return word + pieces[symbols]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        new = [piece for piece in set().union(*split) if piece not in self.pieces]
-        plain = [piece for piece in new if self.mark not in piece]
-        if plain:
-            ids = np.array(self.tokenizer.encode(self.mark.join(plain), add_special_tokens=False).ids, np.uint16)
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            joined, start = ids.tobytes(), 0
-            for piece, end in zip(plain, ends, strict=True):
-                self.pieces[piece] = joined[2 * start:2 * end]
+        pieces = self.pieces
+        if len(pieces) > CACHED_PIECES:
+            pieces.clear()
+            pieces[""] = b""
+        other = []
+        for piece in set().union(*split).difference(pieces):
+            plain = PLAIN_PIECE.fullmatch(piece)
+            if plain:
+                pieces[piece] = self._plain(*plain.groups())
+            elif self.mark in piece:
+                pieces[piece] = self._ids(piece)
+            else:
+                other.append(piece)
+        if other:
+            joined = self._ids(self.mark.join(other))
+            ends = [*np.flatnonzero(np.frombuffer(joined, np.uint16) == self.mark_id).tolist(), len(joined) // 2]
+            start = 0
+            for piece, end in zip(other, ends, strict=True):
+                pieces[piece] = joined[2 * start:2 * end]
                 start = end + 1
-        for piece in new:
-            if self.mark in piece:
-                self.pieces[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint16).tobytes()
-        return [b"".join(map(self.pieces.__getitem__, words)) + self.end for words in split]
+        return [b"".join(map(pieces.__getitem__, words)) + self.end for words in split]
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end: int) -> DataFrame:
