@@ -1,8 +1,9 @@
 """Column expressions that read JSON text strictly, once per row.
 
-Spark parses each value into a VARIANT with ``try_parse_json``. The text is wrapped in ``[...]``
-before parsing, so that text left over after the first value (``{"a":1} x``) makes the whole array
-invalid; the parser itself would stop after the first value. ``try_parse_json`` also fails on a key
+Spark parses each value into a VARIANT with ``try_parse_json``, which stops after the first value.
+The text is therefore wrapped as ``[<text>,<hash of the text>]``: only if the array's second item is
+that hash, and there is no third, was the text one value with nothing after it. A ``]`` in the text
+itself cannot end the array early, since its hash would then be missing. ``try_parse_json`` also fails on a key
 repeated in any object. To tell such text from broken text, rows the VARIANT parse refuses are read
 again by the JSON reader of ``from_json``, which accepts repeated keys; its lenient options (single
 quotes, NaN) are switched off so that it accepts exactly the JSON grammar. Everything stays in the
@@ -19,29 +20,18 @@ JSON_BLANKS = " \t\n\r"
 
 
 def wrapped_variant(value: str = "value") -> Column:
-    """``try_parse_json('[' || value || ']')``: null when the text is not exactly one JSON value."""
-    return F.expr(f"try_parse_json(concat('[', {value}, ']'))")
+    """The parsed array of the value and its hash; null when the text is not JSON."""
+    return F.expr(f"try_parse_json(concat('[', {value}, ',', xxhash64({value}), ']'))")
 
 
 def first_json_char(value: str = "value") -> Column:
     return F.expr(f"left(trim(LEADING '{JSON_BLANKS}' FROM {value}), 1)")
 
 
-def last_json_char(value: str = "value") -> Column:
-    return F.expr(f"right(trim(TRAILING '{JSON_BLANKS}' FROM {value}), 1)")
-
-
 def single_json_value(wrapped: str, value: str = "value") -> Column:
     """True when ``value`` holds one JSON value and nothing else (given its wrapped parse)."""
-    first = first_json_char(value)
-    last = last_json_char(value)
-    return (
-        F.expr(f"{wrapped} IS NOT NULL")
-        & F.expr(f"variant_get({wrapped}, '$[0]') IS NOT NULL")
-        & F.expr(f"variant_get({wrapped}, '$[1]') IS NULL")
-        & ((first != F.lit("{")) | (last == F.lit("}")))
-        & ((first != F.lit("[")) | (last == F.lit("]")))
-    )
+    return F.expr(f"{wrapped} IS NOT NULL AND variant_get({wrapped}, '$[2]') IS NULL "
+                  f"AND coalesce(try_variant_get({wrapped}, '$[1]', 'bigint') = xxhash64({value}), false)")
 
 
 def variant_kind(v: str) -> Column:
@@ -94,10 +84,7 @@ STRICT_JSON_OPTIONS = {
 def json_with_repeated_keys(value: str = "value") -> Column:
     """True when ``value`` is one JSON value under the JSON grammar, repeated keys allowed
     (the reader of ``from_json`` keeps them). Used on text the VARIANT parse refused."""
-    items = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>",
+    own = F.xxhash64(value).cast("string")
+    items = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(","), own, F.lit("]")), "array<string>",
                         STRICT_JSON_OPTIONS)
-    first = first_json_char(value)
-    last = last_json_char(value)
-    return (F.coalesce(F.size(items) == F.lit(1), F.lit(False))
-            & ((first != F.lit("{")) | (last == F.lit("}")))
-            & ((first != F.lit("[")) | (last == F.lit("]"))))
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == own), F.lit(False))

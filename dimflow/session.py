@@ -1,8 +1,8 @@
 """Session settings and shared work folders.
 
 Jobs that cut lineage or keep streaming state write under the folder the cluster names in
-``spark.checkpoint.dir``. When a session has none (a local run, a test), one is set below the
-warehouse folder, which is shared storage on a cluster.
+``spark.checkpoint.dir``. When a local session has none, one is set below the warehouse folder. On a
+cluster the setting is required, since a folder of one machine would be invisible to the others.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
             warehouse = warehouse[len("file:"):]
