@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.llm.bpe import printable_bytes
 from dimflow.llm.common import slices, stored, text_or_empty
 from dimflow.session import new_work_dir
 
@@ -29,7 +30,7 @@ LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 LANES, STEPS = 2048, 128
 BLOCK_TOKENS = 1 << 20
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 BLOCK_TYPE = ("part int, first_start long, doc_ids array<long>, lengths array<long>, lanes int, "
               "words binary, states binary, offsets array<long>, checksums array<long>")
@@ -100,66 +101,47 @@ def decode_segment(block: dict, segment: int, count: int, table: FrequencyTable)
     return out
 
 
-# ASCII letters and the symbols after them, the apostrophe aside, which may begin a token of its own.
-PLAIN_PIECE = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Printable ASCII but for the apostrophe, which may begin a token of its own, and accented Latin
+# letters: the normalizer only lower-cases them, and the splitter cuts them into these parts.
+PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]*")
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+BYTE_NAMES = {byte: name for name, byte in printable_bytes().items()}
+LETTER_NAMES = {letter: "".join(BYTE_NAMES[b] for b in chr(letter).encode()) for letter in range(0xDF, 0x100)}
 
 
-class PieceTokenizer:
-    """A tokenizer of the ``tokenizers`` library that lower-cases and whose tokens span neither
-    blanks nor a letter and a symbol, with a memory for blank-separated pieces.
+class PieceTokenizer(dict):
+    """A tokenizer of the ``tokenizers`` library that lower-cases and whose tokens span no blanks,
+    with a memory from blank-separated pieces to their ids as 16-bit integers.
 
-    The library's model encodes new words of ASCII letters directly, since its normalizer and
-    splitter have nothing else to do on them. Other new pieces go through the whole tokenizer in
-    one call, a special token between them."""
+    The library's model encodes the parts of plain new pieces directly; other new pieces, and those that
+    may hold a special token, go through the whole tokenizer."""
 
     def __init__(self, definition: str, end: int):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end = Tokenizer.from_str(definition), np.array([end], np.uint16).tobytes()
+        self.tokenizer, self.end = Tokenizer.from_str(definition), array("H", [end]).tobytes()
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark, self.mark_id = special[0]
-        self.pieces: dict[str, bytes] = {"": b""}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
-
-    def _plain(self, letters: str, symbols: str) -> bytes:
-        """Ids of a word of ASCII letters and of the symbols after it."""
-        pieces, letters = self.pieces, letters.lower()
-        word = pieces.get(letters)
-        if word is None:
-            word = pieces[letters] = array("H", [token.id for token in self.model.tokenize(letters)]).tobytes()
-        if symbols not in pieces:
-            pieces[symbols] = self._ids(symbols)
-        return word + pieces[symbols]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        pieces = self.pieces
-        if len(pieces) > CACHED_PIECES:
-            pieces.clear()
-            pieces[""] = b""
-        other = []
-        for piece in set().union(*split).difference(pieces):
-            plain = PLAIN_PIECE.fullmatch(piece)
-            if plain:
-                pieces[piece] = self._plain(*plain.groups())
-            elif self.mark in piece:
-                pieces[piece] = self._ids(piece)
+
+    def __missing__(self, piece: str) -> bytes:
+        if PLAIN.fullmatch(piece) and "<|" not in piece:
+            parts = PARTS.findall(piece.lower())
+            if parts == [piece]:
+                ids = array("H", [t.id for t in self.model.tokenize(piece.translate(LETTER_NAMES))]).tobytes()
             else:
-                other.append(piece)
-        if other:
-            joined = self._ids(self.mark.join(other))
-            ends = [*np.flatnonzero(np.frombuffer(joined, np.uint16) == self.mark_id).tolist(), len(joined) // 2]
-            start = 0
-            for piece, end in zip(other, ends, strict=True):
-                pieces[piece] = joined[2 * start:2 * end]
-                start = end + 1
-        return [b"".join(map(pieces.__getitem__, words)) + self.end for words in split]
+                ids = b"".join([self[part] for part in parts])
+        else:
+            ids = array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + self.end
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end: int) -> DataFrame:
@@ -171,7 +153,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end: int) -> DataFrame:
         coder = _tokenizer(definition, end)
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(coder.encode(batch.column(1).to_pylist()), pa.binary())], ["doc_id", "ids"])
+                [batch.column(0), pa.array(map(coder.encode, batch.column(1).to_pylist()), pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInArrow(
         run, "doc_id long, ids binary")

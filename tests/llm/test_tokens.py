@@ -67,3 +67,14 @@ def test_blocks_decode_by_segment_and_report_damage():
     block["words"] = bytes(len(block["words"]))
     with pytest.raises(ValueError, match="damaged"):
         token_files.decode_segment(block, 1, length, table)
+
+
+def test_pieces_have_the_ids_of_the_whole_tokenizer():
+    """Made-up texts with contractions, accents, marks of special tokens and odd white space."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        coder = token_files.PieceTokenizer(file.read(), end=2)
+    texts = ["it's <|endoftext|> x<|startoftext|>y", "Éà ÀÉÎ×÷ µmª ßẞ İΣ Σας Straße", "a\tb\r\nc\xa0d", "12ab34 a.b,c!! ''ll 'S",
+             "é é <| |>", "日本 x１２", "", "  ", "\x00\x1f a\x7fb", "o'clock we'LL", "ÿŸ  x", "a<|", "ab" * 5000]
+    for text in texts:
+        ids = np.frombuffer(coder.encode(text), np.uint16).tolist()
+        assert ids == [*coder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
