@@ -15,13 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     step does the same for its smaller neighbours and itself. Both keep the graph connected, and
     repeated they leave one star per component. No step gathers a node's neighbours; each is a
     minimum per node and a join. Every step's links are written to the shared folder, and the
-    loop ends once a pair of steps changes nothing. Nodes without links are not returned."""
+    loop ends once only stars are left. Nodes without links are not returned."""
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                    .distinct(), "links")
-    state = _fingerprint(links)
     while True:
-        # Large star: a node that has a smaller neighbour hands its larger ones over to it.
         lower = stored(links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least")), "least")
+        # Stars: every node has at most one smaller neighbour, and that one has none.
+        if lower.count() == links.count() and links.join(lower, "low", "left_semi").isEmpty():
+            break
+        # Large star: a node that has a smaller neighbour hands its larger ones over to it.
         links = (links.join(lower, "low", "left")
                  .select("high", F.coalesce("least", "low").alias("low"))
                  .union(lower.select(F.col("low").alias("high"), F.col("least").alias("low"))).distinct())
@@ -32,12 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.col("low").alias("high"), F.col("least").alias("low"))
                  .union(lower.select("high", F.col("least").alias("low"))).distinct())
         links = stored(links, "small-star")
-        before, state = state, _fingerprint(links)
-        if state == before:
-            break
     ends = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return ends.union(links.select("low", "low").distinct())
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())

@@ -51,14 +51,19 @@ def _window_links(ordered: DataFrame, least: float) -> DataFrame:
         for part in slices(batches, WINDOW):
             part = pa.Table.from_batches([part])
             rows = pa.concat_tables([kept, part]) if kept is not None else part
+            old = len(rows) - len(part)
             kept = rows.slice(max(0, len(rows) - WINDOW))
             ids, units = rows["vec_id"].to_numpy(), matrix(rows["unit"].to_pylist())
-            group = np.unique(np.array([f"{p} {x}" for p, x in zip(rows["pass"].to_pylist(), rows["label"].to_pylist())]),
-                              return_inverse=True)[1]
-            linked = (units @ units.T >= least) & (group[:, None] == group)
-            np.fill_diagonal(linked, True)
-            if linked.sum() == len(ids):
+            passes, labels = rows["pass"].to_numpy(), rows["label"].to_numpy()
+            group = np.cumsum(np.r_[False, (passes[1:] != passes[:-1]) | (labels[1:] != labels[:-1])])
+            # Rows of the step before were compared with each other then.
+            new = (units[old:] @ units.T >= least) & (group[old:, None] == group)
+            new[np.arange(len(part)), np.arange(old, len(rows))] = False
+            if not new.any():
                 continue
+            linked = np.eye(len(rows), dtype=bool)
+            linked[old:] |= new
+            linked[:, old:] |= new.T
             first = np.arange(len(ids))
             while True:
                 lower = np.where(linked, first, len(ids)).min(1)
