@@ -120,8 +120,8 @@ def fact_table_split(records: DataFrame, database: str = DEFAULT_DATABASE) -> Da
     record: topic, key (row id), seq, source_table, change_type, event_ts, value (payload JSON).
 
     cart_info insert, or update raising sku_num → cart add; order_detail insert → order detail;
-    order_info update to the cancelled status → order cancel; payment_info insert, or update
-    with a callback time → payment success. Other rows go nowhere."""
+    order_info update to the cancelled status → order cancel; payment_info insert with a callback
+    time, or update that sets one → payment success, once per payment. Other rows go nowhere."""
     df = classify_changes(records, database).filter(F.col("status") == "clean")
     old = F.expr("try_variant_get(_doc, '$.old', 'map<string,string>')")
     df = df.withColumn("old", old)
@@ -130,14 +130,16 @@ def fact_table_split(records: DataFrame, database: str = DEFAULT_DATABASE) -> Da
     new_num = F.try_element_at(data, F.lit("sku_num")).try_cast("long")
     old_num = F.try_element_at(F.col("old"), F.lit("sku_num")).try_cast("long")
     status_changed = F.coalesce(F.array_contains(F.map_keys("old"), "order_status"), F.lit(False))
+    callback_was_null = (F.coalesce(F.array_contains(F.map_keys("old"), "callback_time"), F.lit(False))
+                         & F.try_element_at(F.col("old"), F.lit("callback_time")).isNull())
     topic = (F.when((t == "cart_info") & ((ty == "insert") | ((ty == "update") & (new_num > old_num))),
                     F.lit(TOPIC_CART_ADD))
              .when((t == "order_detail") & (ty == "insert"), F.lit(TOPIC_ORDER_DETAIL))
              .when((t == "order_info") & (ty == "update") & status_changed
                    & (F.try_element_at(data, F.lit("order_status")) == F.lit(ORDER_STATUS_CANCELLED)),
                    F.lit(TOPIC_ORDER_CANCEL))
-             .when((t == "payment_info") & ((ty == "insert") | (
-                 (ty == "update") & F.try_element_at(data, F.lit("callback_time")).isNotNull())),
+             .when((t == "payment_info") & F.try_element_at(data, F.lit("callback_time")).isNotNull()
+                   & ((ty == "insert") | ((ty == "update") & callback_was_null)),
                  F.lit(TOPIC_PAYMENT_SUCCESS)))
     return (df.withColumn("topic", topic).filter(F.col("topic").isNotNull())
             .select("topic", F.try_element_at(data, F.lit("id")).alias("key"), "seq", "source_table",

@@ -139,10 +139,25 @@ def dim_image_as_of(spark: SparkSession, tables_dir: str, utc_time: str = "2024-
     return images(inputs(spark, tables_dir, before_seq=s))
 
 
-def median_seq(spark: SparkSession, tables_dir: str) -> int:
-    """The median seq of the change topic (an exact percentile over one column)."""
-    recs = tables.change_records(spark, tables_dir)
-    return int(recs.agg(F.percentile("seq", 0.5)).first()[0])
+def median_seq(spark: SparkSession, tables_dir: str, ranges: int = 4096) -> int | None:
+    """The median seq of the change topic, the lower of two; null for an empty topic.
+
+    Records are counted per range of seq, and the range that holds the median is cut again, until
+    it is a single number. Only the counts of one pass reach the driver, and all is in integers."""
+    recs = tables.read_table(spark, tables_dir, "change_records").select("seq")
+    low, high, n = recs.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+    left = (n + 1) // 2
+    while n and low < high:
+        width = (high - low) // ranges + 1
+        counts = (recs.filter(F.col("seq").between(low, high)).groupBy(F.expr(f"(seq - {low}) div {width}").alias("part"))
+                  .agg(F.count("seq").alias("n")).collect())
+        for part, count in sorted(counts):
+            if left <= count:
+                break
+            left -= count
+        low = low + part * width
+        high = min(high, low + width - 1)
+    return low
 
 
 def dim_image_incremental_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -155,7 +170,9 @@ def dim_image_incremental_merge(spark: SparkSession, tables_dir: str, store_dir:
     inp = inputs(spark, tables_dir)
     resets = config.sink_table_resets(inp.changes)
     all_cells = cells(inp)
-    first = fold.image_cells_with_seq(all_cells.filter(F.col("seq") <= F.lit(split)), resets)
+    # Tables that are dropped later still stand in the first images; the merge empties them.
+    first = fold.image_cells_with_seq(all_cells.filter(F.col("seq") <= F.lit(split)),
+                                      resets.filter(F.col("reset_seq") <= F.lit(split)))
     first.write.mode("overwrite").parquet(f"{store}/version=1")
     stored = spark.read.parquet(f"{store}/version=1")
     merged = fold.merge_images(stored, all_cells.filter(F.col("seq") > F.lit(split)), resets)

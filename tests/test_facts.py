@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import oracles
+from pyspark.sql import functions as F
 
 from dimflow.operators import facts
 
@@ -122,6 +123,8 @@ CHANGES = [
     change("payment_info", "update", {"id": 5, "callback_time": "2024-03-01 10:00:00"},
            old={"callback_time": None}),
     change("payment_info", "update", {"id": 5, "callback_time": None}, old={"payment_status": "1"}),
+    change("payment_info", "update", {"id": 5, "callback_time": "2024-03-01 10:00:00"}, old={"payment_status": "1"}),
+    change("payment_info", "insert", {"id": 6, "callback_time": "2024-03-01 10:00:00"}),
     change("user_info", "insert", {"id": 8}),
     change("cart_info", "insert", {"id": 2}, database="otherdb"),
     change("cart_info", "bootstrap-insert", {"id": 2, "sku_num": 1}),
@@ -156,7 +159,8 @@ def expected_topic(value):
     if (table == "order_info" and type_ == "update" and old_text is not None and "order_status" in old_text
             and data.get("order_status") == facts.ORDER_STATUS_CANCELLED):
         return facts.TOPIC_ORDER_CANCEL
-    if table == "payment_info" and (type_ == "insert" or (type_ == "update" and data.get("callback_time") is not None)):
+    if table == "payment_info" and data.get("callback_time") is not None and (
+            type_ == "insert" or (type_ == "update" and (old or {}).get("callback_time", "unchanged") is None)):
         return facts.TOPIC_PAYMENT_SUCCESS
     return None
 
@@ -174,3 +178,10 @@ def test_fact_table_split_matches_plain_rules(spark):
         assert (row.topic, row.key, row.source_table, row.change_type, row.event_ts) == (
             topic, data.get("id"), table, type_, ts), value
         assert {k: oracles.as_text(v) for k, v in json.loads(row.value).items()} == data, value
+
+
+def test_a_payment_succeeds_once(spark):
+    """Payment 5 is called back after its insert, payment 6 comes with its callback time."""
+    df = spark.createDataFrame(list(enumerate(CHANGES)), "seq bigint, value string")
+    paid = facts.fact_table_split(df).filter(F.col("topic") == facts.TOPIC_PAYMENT_SUCCESS)
+    assert sorted((r["key"], r["change_type"]) for r in paid.collect()) == [("5", "update"), ("6", "insert")]

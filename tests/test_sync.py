@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.names import snake_to_camel, snake_to_camel_name
 from dimflow.operators import changelog, config, fold, routing
+from dimflow.plans import sync
 
 CFG = "seq bigint, value string"
 ROWS = "source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
@@ -187,3 +188,11 @@ def test_salted_routing_equals_broadcast_routing(spark):
     assert got == sorted(tuple(r) for r in broadcast.collect())
     # user_info is deleted from 60 to its re-creation at 80; cart_info has no configuration.
     assert {r[0] for r in got} == set(range(0, 120, 2)) | {1, 31, 81, 83}
+
+
+def test_median_seq_is_exact_beyond_double_precision(spark, tmp_path):
+    start = 170_900_000_000_300_001
+    for name, seqs, median in [("odd", [start, start + 1, start + 90_000_000], start + 1),
+                               ("even", [start + 2, start, start + 1, start + 7], start + 1), ("none", [], None)]:
+        spark.createDataFrame([(s,) for s in seqs], "seq bigint").write.parquet(f"{tmp_path}/{name}/change_records.parquet")
+        assert sync.median_seq(spark, f"{tmp_path}/{name}") == median
