@@ -1,10 +1,10 @@
 """Personal data in texts: strict patterns first, then contexts learnt from what they found.
 
-Mail addresses, IP addresses, card and phone numbers that pass their checks are the seeds. Every
-string with digits or an at sign is an instance, and the word before it together with its shape is
-a lexical pattern. Patterns are scored by their instances and instances by their patterns, in turn;
-what stands where nearly only known personal data stands is then reported as such, too.
-Everything runs as DataFrame expressions.
+Mail addresses, IP addresses, card and phone numbers that pass their checks are the seeds. They and
+all other strings with digits or an at sign are instances. The words around an instance together
+with its rough form, such as a range of digit counts, are lexical patterns. Patterns are scored by
+their instances and instances by their patterns, in turn; what stands where mostly known personal
+data stands is then reported as such, too. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,8 +22,13 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# One or more neighbouring words with digits or an at sign.
-INSTANCE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
+# Stands for each character of a seed while the rest of a text is searched for instances.
+TAKEN = "\uE000"
+# Neighbouring words of digits and punctuation, up to one that ends a phrase, or one other word
+# with digits or an at sign. A label such as "tel:" may be written without a space behind it.
+LABEL = rf"(?:(?![0-9A-Fa-f]*+(?::[0-9A-Fa-f]*+){{3}})[^\s0-9@:={TAKEN}]*+[:=])?+"
+NUMBER = rf"[^\s\p{{L}}0-9@{TAKEN}]*+[0-9][^\s\p{{L}}@{TAKEN}]*+(?![^\s{TAKEN}])"
+INSTANCE = rf"(?<![^\s{TAKEN}])(?:{LABEL}{NUMBER}(?:(?<=[0-9)/-])\x20{NUMBER})*+|[^\s0-9@{TAKEN}]*+[0-9@][^\s{TAKEN}]*+)"
 CONTEXT = 40
 ROUNDS, SUPPORT, CONFIDENCE = 3, 5, 0.9
 
@@ -49,32 +54,44 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matched(docs: DataFrame, name: str, pattern: str, possible: Column) -> DataFrame:
-    """Adds ``name``: start, end and value of each match, and up to 40 characters before it.
+def _matched(docs: DataFrame, name: str, pattern: str, possible: Column, text: str = "text") -> DataFrame:
+    """Adds ``name``: start, end and value of each match, and up to 40 characters on either side.
 
     The strings between matches and the matches themselves alternate, so their lengths add up to
     the positions. Texts where no match is possible are not searched."""
     none = F.array().cast("array<string>")
     docs = (docs.withColumn("_possible", possible)
-            .withColumn("_values", F.when(F.col("_possible"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none))
-            .withColumn("_gaps", F.when(F.size("_values") > 0, F.split("text", pattern, -1)).otherwise(none)))
+            .withColumn("_values", F.when(F.col("_possible"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none))
+            .withColumn("_gaps", F.when(F.size("_values") > 0, F.split(text, pattern, -1)).otherwise(none)))
     lengths = F.transform("_values", lambda v, i: F.struct(F.length(F.get("_gaps", i)).alias("gap"), F.length(v).alias("own")))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
     starts = F.aggregate(lengths, empty, lambda a, x: F.struct(
         (a["at"] + x["gap"] + x["own"]).alias("at"), F.array_append(a["starts"], a["at"] + x["gap"]).alias("starts")), lambda a: a["starts"])
     found = F.transform("_values", lambda v, i: F.struct(
         F.get("_starts", i).alias("start"), (F.get("_starts", i) + F.length(v)).alias("end"), v.alias("value"),
-        F.right(F.get("_gaps", i), F.lit(CONTEXT)).alias("before")))
+        F.right(F.get("_gaps", i), F.lit(CONTEXT)).alias("before"), F.left(F.get("_gaps", i + 1), F.lit(CONTEXT)).alias("after")))
     return docs.withColumn("_starts", starts).withColumn(name, found).drop("_possible", "_values", "_gaps", "_starts")
 
 
-def _valid_spans(kind: str, place: int) -> Column:
-    return F.transform(F.filter(kind, lambda m: _valid(kind, m["value"])),
-                       lambda m: F.struct(m["start"].alias("start"), F.lit(place).alias("kind"), m["end"].alias("end")))
+def _valid_matches(kind: str, place: int) -> Column:
+    return F.transform(F.filter(kind, lambda m: _valid(kind, m["value"])), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(place).alias("kind"), m["end"].alias("end"), m["value"].alias("value"),
+        m["before"].alias("before"), m["after"].alias("after")))
+
+
+def _without_seeds(text: str, spans: str) -> Column:
+    """The text with every character of a span replaced, so that positions stay."""
+    begun = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    done = F.aggregate(spans, begun, lambda a, s: F.struct(
+        F.concat(a["out"], F.substr(F.col(text), a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0))),
+                 F.repeat(F.lit(TAKEN), s["end"] - F.greatest(a["at"], s["start"]))).alias("out"),
+        F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(a["out"], F.substr(F.col(text), a["at"] + 1)))
+    return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """Adds ``base`` (start, kind, end of each valid match, in order) and ``instances``."""
+    """Adds ``base`` (start, kind, end of each valid match, in order), ``seeds`` (the same with
+    their values and surroundings) and ``instances`` (what else has digits or an at sign)."""
     text = F.col("text")
     searches = {
         "email": (EMAIL, text.contains("@")),
@@ -84,43 +101,75 @@ def base_spans(docs: DataFrame) -> DataFrame:
     }
     for kind, (pattern, possible) in searches.items():
         docs = _matched(docs, kind, pattern, possible)
-    docs = _matched(docs, "instances", INSTANCE, text.rlike("[0-9@]"))
-    spans = [_valid_spans(kind, place) for place, kind in enumerate(KINDS)]
-    return docs.withColumn("base", F.array_sort(F.concat(*spans))).drop(*KINDS)
+    matches = [_valid_matches(kind, place) for place, kind in enumerate(KINDS)]
+    docs = docs.withColumn("seeds", F.array_sort(F.concat(*matches))).drop(*KINDS)
+    docs = docs.withColumn("base", F.transform("seeds", lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    docs = docs.withColumn("_rest", _without_seeds("text", "base"))
+    return _matched(docs, "instances", INSTANCE, F.col("_rest").rlike("[0-9@]"), "_rest").drop("_rest")
+
+
+def _form(core: Column) -> Column:
+    """The rough form of an instance; null for those that are no kind of personal data, such as
+    years and amounts."""
+    digits = F.length(_digits(core))
+    return (F.when(core.rlike("[^@]@[^@]"), "address")
+            .when(core.rlike(r"^[0-9]++(?:\.[0-9]++){3}$|^[0-9A-Fa-f]*+(?::[0-9A-Fa-f]*+){3,7}$"), "parts")
+            .when(core.rlike(r"\p{L}"), None)
+            .when(digits.between(7, 15), "7-15 digits").when(digits.between(16, 19), "16-19 digits"))
+
+
+def _contexts(before: Column, after: Column) -> Column:
+    """The word before, the two words before, and the word after, as far as there are any."""
+    two = F.regexp_extract(before, r"(\p{L}++[^\p{L}]++\p{L}++)[^\p{L}]*+$", 1)
+    following = F.regexp_extract(after, r"^[^\p{L}]*+(\p{L}++)", 1)
+    found = F.array(F.regexp_extract(before, r"(\p{L}++)[^\p{L}]*+$", 1), F.regexp_replace(two, r"[^\p{L}]++", " "),
+                    F.when(following != "", F.concat(F.lit("_ "), following)).otherwise(""))
+    return F.filter(F.transform(found, F.lower), lambda c: c != "")
 
 
 def _occurrences(found: DataFrame) -> DataFrame:
-    """Each instance without the punctuation around it, its pattern, and the kind if it is a seed."""
-    each = found.select("row", "base", F.explode("instances").alias("i")).select("row", "base", "i.*")
-    lead = F.length("value") - F.length(F.regexp_replace("value", r"^[^\p{L}0-9+(]++", ""))
-    core = F.regexp_replace(F.regexp_replace("value", r"^[^\p{L}0-9+(]++", ""), r"(?<=[\p{L}0-9)])[^\p{L}0-9)]++$", "")
-    shape = F.regexp_replace(F.regexp_replace("core", r"\p{L}++", "a"), "[0-9]", "9")
-    seed = F.get(F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), F.lit(0))["kind"]
-    return (each.withColumn("seed", seed).withColumn("core", core).withColumn("start", F.col("start") + lead)
-            .withColumn("end", F.col("start") + F.length("core")).where("core != ''")
-            .select("row", "start", "end", "core", "seed", shape.alias("shape"),
-                    F.lower(F.regexp_extract("before", r"(\S++)\s*+$", 1)).alias("word")))
+    """Each instance without what is written around it, its form and contexts, and its kind if it is a seed."""
+    # A seed that begins within the one before it, as a card number in a phone number, is left out.
+    seeds = F.filter("seeds", lambda s, i: (i == 0) | (F.get("seeds", i - 1)["end"] <= s["start"]))
+    seeds = (found.select("row", F.explode(seeds).alias("s"))
+             .select("row", "s.start", "s.end", F.col("s.value").alias("core"), F.col("s.kind").alias("seed"), "s.before", "s.after"))
+    lead = rf"^{LABEL}[^\p{{L}}0-9+(]*+"
+    core = F.regexp_replace(F.regexp_replace("value", lead, ""), r"(?<=[\p{L}0-9)])[^\p{L}0-9)]++$", "")
+    start = F.length("value") - F.length(F.regexp_replace("value", lead, ""))
+    others = (found.select("row", F.explode("instances").alias("i")).select("row", "i.*")
+              .withColumn("core", core).withColumn("lead", start)
+              .select("row", (F.col("start") + F.col("lead")).alias("start"), (F.col("start") + F.col("lead") + F.length("core")).alias("end"),
+                      "core", F.lit(None).cast("int").alias("seed"),
+                      F.concat("before", F.left("value", F.col("lead"))).alias("before"), "after"))
+    return (seeds.union(others).withColumn("form", _form(F.col("core"))).where("form is not null")
+            .select("row", "start", "end", "core", "seed", "form", _contexts(F.col("before"), F.col("after")).alias("contexts")))
 
 
 def _learnt(occurrences: DataFrame) -> DataFrame:
-    """Patterns (word, shape) whose instances are nearly all of one kind: word, shape, kind."""
-    graph = stored(occurrences.groupBy("word", "shape", "core").agg(F.max("seed").alias("seed")), "pattern-instances")
-    instances = graph.groupBy("core").agg(F.max("seed").alias("kind")).withColumn("score", F.col("kind").isNotNull().cast("double"))
+    """Patterns (context, form) that stand for one kind: context, form, kind, confidence.
+
+    An instance that is no seed counts as much as the best of its patterns did in the round before.
+    So what is still to be found speaks less and less against a pattern most of whose instances are
+    known, while one with few known instances stays doubtful."""
+    graph = stored(occurrences.select("core", "seed", "form", F.explode("contexts").alias("context"))
+                   .groupBy("context", "form", "core").agg(F.max("seed").alias("seed")), "pattern-instances")
+    known = graph.groupBy("core").agg(F.max("seed").alias("seed"))
+    instances = known.select("core", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("score"))
     for _ in range(ROUNDS):
-        kinds = (graph.join(instances, "core").groupBy("word", "shape", "kind")
+        kinds = (graph.join(instances, "core").groupBy("context", "form", "kind")
                  .agg(F.sum("score").alias("score"), F.count("*").alias("n")))
         # One doubtful instance is added, so that rare patterns need more evidence.
-        patterns = stored(kinds.groupBy("word", "shape")
+        patterns = stored(kinds.groupBy("context", "form")
                           .agg(F.max(F.when(F.col("kind").isNotNull(), F.struct("score", "kind"))).alias("best"), F.sum("n").alias("n"))
-                          .where("best is not null").select("word", "shape", "best.kind", F.col("best.score").alias("support"),
+                          .where("best is not null").select("context", "form", "best.kind", F.col("best.score").alias("support"),
                                                             (F.col("best.score") / (F.col("n") + 1)).alias("confidence")), "patterns")
-        strong = patterns.where((F.col("support") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE))
-        reached = graph.join(strong, ["word", "shape"]).groupBy("core").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        known = graph.groupBy("core").agg(F.max("seed").alias("seed"))
+        reached = (graph.where("seed is null").join(patterns, ["context", "form"])
+                   .groupBy("core").agg(F.max(F.struct("confidence", "kind")).alias("best")))
         instances = (known.join(reached, "core", "left")
                      .select("core", F.coalesce("seed", "best.kind").alias("kind"),
                              F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))).alias("score")))
-    return strong.select("word", "shape", "kind")
+    return (patterns.where((F.col("support") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE))
+            .select("context", "form", "kind", "confidence"))
 
 
 def located(docs: DataFrame) -> DataFrame:
@@ -134,7 +183,9 @@ def located(docs: DataFrame) -> DataFrame:
                    .withColumn("text_hash", F.xxhash64("text")).drop("text")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     occurrences = stored(_occurrences(found), "instances")
-    more = (occurrences.where("seed is null").join(_learnt(occurrences), ["word", "shape"])
+    more = (occurrences.where("seed is null").withColumn("context", F.explode("contexts"))
+            .join(_learnt(occurrences), ["context", "form"])
+            .groupBy("row", "start", "end").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
             .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
     return (found.join(more, "row", "left")
             .select("doc_id", "text_hash", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(

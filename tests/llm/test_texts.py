@@ -111,6 +111,21 @@ def test_personal_data_equals_plain_patterns_and_learns_contexts(spark):
     assert masked[6] == "é\U0001F600 [email]" and masked[4] == "" and masked[3] is None
 
 
+def test_personal_data_is_found_by_its_contexts(spark):
+    # Numbers and addresses are made up for the test.
+    texts = [f"Please call +1 (415) 555-{i:04d} today" for i in range(30)] + [f"server 10.0.{i}.7 is up" for i in range(30)]
+    texts += [f"invoice {4000000 + 37 * i} was paid" for i in range(30)] + ["invoice +1 415 555 0000 was paid"]
+    unseen = {"Please call (415) 555-2671 today": "phone:12:26", "They call: 0415/5552672.": "phone:11:23", "call:(415) 555 2673": "phone:5:19",
+              "call (415) 555-2674 a@b.org": "phone:5:19,email:20:27", "server 2001:db8::7 is up": "ip:7:18",
+              "server fdab:cafe:1::2 is up": "ip:7:21",
+              "invoice 4155552671 was paid": "", "call 12 times": "", "in 2024 (415) 555-2675": ""}
+    docs = spark.createDataFrame(list(enumerate([*texts, *unseen])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.located(docs).select("doc_id", personal_data.span_text("spans").alias("spans")).collect()}
+    assert {text: found[len(texts) + i] for i, text in enumerate(unseen)} == unseen
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert masked[len(texts)] == "Please call [phone] today"
+
+
 PAGE = """<html><head><title>No</title><script>var t = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First
  line of the <b>text</b>.<p>Second &#233;<!-- <p>no</p> --></article><section class="comments"><p>I liked it a lot, says a reader.</p></section>
