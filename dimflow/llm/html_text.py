@@ -27,8 +27,13 @@ le la les et des en un une du que est pour dans qui sur pas au par il plus avec
 el los las de y que en un una por con no para su al lo como más pero sus le ya o este
 """.split())
 
-# Elements whose content is never text, and elements that hold what surrounds an article.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|head|canvas|audio|video"
+# Elements whose content is never text. In the first, tags are no tags, so that without an end tag
+# they last up to the end of the page.
+RAW = "script|style|textarea"
+HIDDEN = frozenset("noscript template svg math iframe object select button canvas audio video".split())
+# Elements that can stand in a head. Its end tag is optional; any other element ends it, too.
+IN_HEAD = frozenset("html head title meta link base basefont bgsound noframes noscript template".split())
+# Elements that hold what surrounds an article.
 AROUND = frozenset("nav header footer aside form menu dialog".split())
 MAIN = frozenset("article main".split())
 HOLDERS = AROUND | MAIN | frozenset("body div section ul ol dl table figure fieldset details".split())
@@ -42,7 +47,7 @@ complementary|alert|skip|tags?|toc)(?=$|[\s_-])""".replace("\n", ""), re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 # What a tag matched is not given back, so that pages of unclosed tags take no longer than others.
-TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^<>"']|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])(?:[^<>"']|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"""
                  r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>""", re.S | re.I)
 
 
@@ -60,19 +65,50 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def hidden_ends(tags: list[re.Match[str]]) -> dict[int, int]:
+    """The places of the start tags of hidden elements, each with the place of its end tag. Without
+    one, only the tag itself is no text."""
+    open_tags: dict[str, list[int]] = {}
+    ends = {}
+    for i, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if name not in HIDDEN:
+            continue
+        if not tag[2]:
+            if not (name in ("svg", "math") and tag[4].endswith("/")):
+                open_tags.setdefault(name, []).append(i)
+        elif open_tags.get(name):
+            ends[open_tags[name].pop()] = i
+    return ends
+
+
 def blocks(page: str) -> Iterator[Block]:
     """Cut a page at its block tags. Line breaks within a block are white space; unclosed and
     misnested tags end with the element around them."""
     open_elements: list[tuple[str, bool, bool]] = []
     in_link, heading, at = False, False, 0
+    in_head, in_title, hidden_to = False, False, -1
     block = Block(False, False, False)
-    for tag in TAG.finditer(page):
+    tags = list(TAG.finditer(page))
+    ends = hidden_ends(tags)
+    for i, tag in enumerate(tags):
         piece = page[at:tag.start()]
         at = tag.end()
-        if piece:
+        if i <= hidden_to:
+            continue
+        hidden_to = ends.get(i, -1)
+        if in_head and not in_title and piece.strip():
+            in_head = False
+        if piece and not in_title:
             block.parts.append(piece)
             block.linked += len(piece.strip()) if in_link else 0
         name = (tag[3] or "").lower()
+        if name == "head":
+            in_head, in_title = not tag[2], False
+        elif in_head and name == "title":
+            in_title = not tag[2]
+        elif in_head and name and not tag[2] and name not in IN_HEAD:
+            in_head = in_title = False
         if name == "a":
             in_link = not tag[2]
         elif name == "br":
@@ -97,7 +133,8 @@ def blocks(page: str) -> Iterator[Block]:
                 names = " ".join("".join(n) for n in NAMED.findall(tag[4]))
                 around = around or bool(UNSEEN.search(tag[4])) or bool(MARKED.search(names))
             block = Block(around, main, heading)
-    block.parts.append(page[at:])
+    if not in_title:
+        block.parts.append(page[at:])
     yield block
 
 

@@ -140,6 +140,21 @@ def test_page_texts(spark):
     assert found[2] == "" and found[3] == "" and len(found) == 4
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>No</title><body>", "<head><title>No</title><script>'<p>'</script><meta charset=utf-8>", "<head><title>No</title></head><body><button>",
+    "<body><select>", '<body><svg class="x"/>', "<body><svg /><svg><text>No</text></svg>", "<body><svg><svg><text>No</text></svg><text>No</text></svg>",
+    "<body><button><button>No</button>", "<body><script>'</button>'</script><iframe>", "<title-bar></title-bar><style-guide>"])
+def test_page_text_follows_unclosed_elements(start):
+    page = f"<html>{start}<article><p>First line.</p><button>No</button><svg><text>No</text></svg><p>Second line.</p></article></html>"
+    assert html_text.main_text(page) == "First line.\nSecond line."
+
+
+def test_page_text_without_tags_behind_its_head():
+    text = "The rest of the page is plain text, and it is long enough to be the main text of the page."
+    assert html_text.main_text(f"<head><title>No</title>{text}") == text
+    assert html_text.main_text(f"<p>{text}</p><script>var t = '<p>{text}") == text
+
+
 def test_pipeline_keeps_the_columns_of_documents_up_to_the_tokens(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
