@@ -96,3 +96,12 @@ def test_search_without_or_with_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (50, [2.0]), (51, None)], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, nearest.top_products(table, table).collect())) == [(0, 1, 50, 131072), (50, 1, 0, 131072)]
     assert nearest.top_products(table.where("false"), table.where("false")).count() == 0
+
+
+def test_copies_are_dropped_by_row(spark):
+    text, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b", "c"))
+    rows = [(5, text), (3, text), (5, other), (7, third), (7, third), (None, third), (None, "d e f"), (None, "d e f"), (8, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = minhash.without_copies(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, text), (5, other), (7, third), (None, "d e f"), (8, None), (8, "")], key=str)
