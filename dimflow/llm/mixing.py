@@ -83,8 +83,13 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3
     the document's size. Null and empty texts have no words and are taken zero times. Repeated
     rows count as documents of their own. The sources are a list on the driver, one row each; per
     source and length, one row goes to the task that fills the source's budget."""
+    return _taken(docs.withColumn("_row", F.monotonically_increasing_id()), weights, most, seed).drop("_row")
+
+
+def _taken(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """What ``mixed`` returns, with the ``_row`` of each document."""
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    sized = stored(docs.select("_row", F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                                size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -111,22 +116,20 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3
     open_bins = stored(bins.join(wanted, ["place", "size"]).withColumn("missing", F.col("wanted") - before)
                        .where("missing > 0").select("place", "size", "bin", "missing", (F.col("missing") >= F.col("n")).alias("whole")), "open-bins")
     drawn = binned.join(open_bins, ["place", "size", "bin"])
-    rank = F.row_number().over(Window.partitionBy("place", "size", "bin").orderBy("draw", "doc_id"))
-    picked = (drawn.where("whole").select("doc_id")
-              .union(drawn.where("not whole").withColumn("rank", rank).where("rank <= missing").select("doc_id"))
-              .groupBy("doc_id").agg(F.count("*").alias("picks")))
-    # Repeated rows of one doc_id share its picks, the first rows one more than the last.
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "place"))
-    return (sized.join(picked, "doc_id", "left").withColumn("copy", copy)
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * (F.col("rounds") + (F.col("copy") <= F.coalesce("picks", F.lit(0))).cast("int"))).alias("taken")))
+    rank = F.row_number().over(Window.partitionBy("place", "size", "bin").orderBy("draw", "doc_id", "_row"))
+    picked = (drawn.where("whole").select("_row")
+              .union(drawn.where("not whole").withColumn("rank", rank).where("rank <= missing").select("_row"))
+              .withColumn("picks", F.lit(1)))
+    return (sized.join(picked, "_row", "left")
+            .select("_row", "doc_id", "size", "source_size", "target",
+                    (F.col("size") * (F.col("rounds") + F.coalesce("picks", F.lit(0)))).alias("taken")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 17) -> DataFrame:
     """The mix itself: the rows of ``docs``, all columns, each as often as it is taken."""
-    taken = mixed(docs, weights, most, seed).where("taken > 0")
-    times = stored(taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_times")), "times")
-    # Rows that share a doc_id share what is taken of them, rounded up.
-    return (docs.join(small_side(times), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil("_times").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    taken = _taken(rows, weights, most, seed).where("taken > 0")
+    times = stored(taken.select("_row", (F.col("taken") / F.col("size")).cast("int").alias("_times")), "times")
+    return (rows.join(small_side(times), "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+            .select(docs.columns))

@@ -77,6 +77,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed(docs.where("false")).count() == 0
 
 
+def test_mix_takes_documents_without_id(spark):
+    rows = [(None if i % 2 else i, f"t{i}" + " w" * (i % 7), None, "ab"[i % 3 == 0], 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    found, taken = mixing.mixed(docs).collect(), mixing.mix(docs).collect()
+    assert len(found) == len(rows) and all(r.taken <= 3 * r["size"] for r in found)
+    for source in "ab":
+        words = sum(len(r[1].split()) for r in rows if r[3] == source)
+        target = next(r.target for r in found if r.source_size == words)
+        assert abs(sum(r.taken for r in found if r.source_size == words) - target) <= 1
+        assert abs(sum(len(r.text.split()) for r in taken if r.source == source) - target) <= 1
+    assert any(r.doc_id is None for r in taken)
+
+
 # The strict patterns stated plainly; every hit below is made up for the test.
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
