@@ -220,7 +220,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(located(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                                                    F.col("spans").alias("_spans")).dropDuplicates(["_id", "_hash"]), "masks")
     text = F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text"))
-    done = docs.join(small_side(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    done = docs.join(small_side(found, "_spans"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     done = done.withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
