@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dimflow.session import new_work_dir
@@ -47,6 +47,26 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """Rows kept away from training: CRC-32 of the id's decimal text divisible by five."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(key: str = "doc_id", divisor: int = 5, remainder: int = 0) -> Column:
+    """Rows kept away from training: by default, CRC-32 of the id's decimal text divisible by five."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % divisor == remainder, F.lit(False))
+
+
+def labelled_ids(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Ids and labels of the documents that have a text and a label, without their texts."""
+    return stored(docs.where("text IS NOT NULL").select("doc_id")
+                  .join(labels.select("doc_id", label).where(F.col(label).isNotNull()), "doc_id").distinct(), "labelled")
+
+
+def first_by_hash(ids: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows, the first by a hash of their doc_id: the same ones in every run."""
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+
+def sample_texts(docs: DataFrame, chosen: DataFrame) -> list[Row]:
+    """The whole texts of a bounded number of chosen ids, with the other columns of ``chosen``.
+
+    Only the ids travel to the documents; no text is moved but those that are returned."""
+    chosen = stored(chosen, "chosen")
+    return (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect())

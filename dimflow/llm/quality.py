@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import slices, text_or_empty
+from dimflow.llm.common import first_by_hash, labelled_ids, sample_texts, slices, text_or_empty
 
 
 def character_kinds() -> np.ndarray:
@@ -99,12 +99,11 @@ def train(texts: list[str], quality: list[int], dims: int = 48) -> QualityModel:
     return model
 
 
-def fit(labelled: DataFrame, rows: int = 4000) -> QualityModel:
-    """Take at most ``rows`` labelled texts (doc_id, text, quality), the first by a hash of their
-    id. Rows without text or label do not vote."""
-    sample = (labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
-              .select("doc_id", "text", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).collect())
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> QualityModel:
+    """Let the texts of ``docs`` (doc_id, text) vote that ``labels`` (doc_id, quality) marks: at
+    most ``rows`` ids, the first by a hash. Rows without text or label do not vote."""
+    ids = labelled_ids(docs, labels.where(F.col("quality").isin(0, 1)), "quality")
+    sample = sample_texts(docs, first_by_hash(ids, rows))
     return train([r["text"] for r in sample], [r["quality"] for r in sample])
 
 

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import bpe, html_text, minhash, mixing, nearest, personal_data, quality, token_files, toxicity, vector_copies
+from dimflow.llm import bpe, html_text, language, minhash, mixing, nearest, personal_data, quality, token_files, toxicity, vector_copies
 from dimflow.llm.common import held_out
 from dimflow.sources.tables import read_table
 
@@ -31,10 +31,14 @@ def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that may teach a classifier: labelled, and not held out."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic").where(~held_out())
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def taught_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that may teach a classifier: those of documents that are not held out."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic").where(~held_out())
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """What the folder's labelled documents teach about toxic texts."""
+    return toxicity.fit(read_table(spark, tables_dir, "documents"), taught_labels(spark, tables_dir))
 
 
 def decided(scores: DataFrame, threshold: float) -> DataFrame:
@@ -44,14 +48,21 @@ def decided(scores: DataFrame, threshold: float) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each document is toxic, learnt from labelled documents."""
-    model = toxicity.fit(labelled_documents(spark, tables_dir))
-    return decided(toxicity.scored(read_table(spark, tables_dir, "documents"), model), 0.5)
+    docs = read_table(spark, tables_dir, "documents")
+    return decided(toxicity.scored(docs, toxicity_model(spark, tables_dir)), 0.5)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of each document by the vote of its most similar labelled documents."""
-    model = quality.fit(labelled_documents(spark, tables_dir))
-    return decided(quality.scored(read_table(spark, tables_dir, "documents"), model), 0.3)
+    docs = read_table(spark, tables_dir, "documents")
+    return decided(quality.scored(docs, quality.fit(docs, taught_labels(spark, tables_dir))), 0.3)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    docs, unseen = read_table(spark, tables_dir, "documents"), held_out(divisor=4, remainder=2)
+    found = language.predicted(docs, language.fit(docs.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import slices, text_or_empty
+from dimflow.llm.common import first_by_hash, labelled_ids, sample_texts, slices, text_or_empty
 
 CACHED_WORDS = 400_000
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -154,14 +154,13 @@ def train(texts: list[str], toxic: list[int], prior: float, dims: int = 4, steps
     return ToxicityModel(dict(zip(names, map(float, weights))), float(bias[1] - bias[0]) + base)
 
 
-def fit(labelled: DataFrame, per_class: int = 1500) -> ToxicityModel:
-    """Train on ``labelled`` (doc_id, text, toxic): at most ``per_class`` texts of each class, the
-    first by a hash of their id. Rows without text or label teach nothing."""
-    rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    sample = [r for toxic in (0, 1) for r in
-              rows.where(F.col("toxic") == toxic).select("doc_id", "text", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class).collect()]
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
+    """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks: at most
+    ``per_class`` ids of each class, the first by a hash. Rows without text or label teach nothing."""
+    ids = labelled_ids(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic")
+    counts = {r["toxic"]: r["n"] for r in ids.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    chosen = first_by_hash(ids.where("toxic = 0"), per_class).union(first_by_hash(ids.where("toxic = 1"), per_class))
+    sample = sorted(sample_texts(docs, chosen), key=lambda r: r["toxic"])
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
     return train([r["text"] for r in sample], [r["toxic"] for r in sample], prior)
 

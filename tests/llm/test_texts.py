@@ -29,14 +29,15 @@ def labelled_texts(seed, n=400):
 
 
 def test_toxicity_finds_unseen_misspellings(spark):
-    model = toxicity.fit(spark.createDataFrame(labelled_texts(1), "doc_id long, text string, toxic int"))
+    taught = spark.createDataFrame(labelled_texts(1), "doc_id long, text string, toxic int")
+    model = toxicity.fit(taught, taught)
     unseen = labelled_texts(2)
     docs = spark.createDataFrame(unseen + [(1000, None, None), (1001, "", None)], "doc_id long, text string, score int")
     scores = {r.doc_id: r.score for r in toxicity.scored(docs, model).collect()}
     assert sum((scores[i] >= 0.5) == toxic for i, _, toxic in unseen) >= 0.95 * len(unseen)
     assert scores[1000] == scores[1001] and 0 <= scores[1000] <= 1
     assert toxicity.without_toxic(docs, model).columns == docs.columns
-    empty = toxicity.fit(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    empty = toxicity.fit(taught.limit(0), taught)
     assert toxicity.scored(docs, empty).where("score < 0.5").count() == docs.count()
 
 
@@ -48,7 +49,8 @@ def test_quality_follows_its_neighbours(spark):
         junk = [" ".join(rng.choices(["$$", "x1", "BUY!!", "%%%"], k=40)) for _ in range(n)]
         return [(i, text, int(i < n)) for i, text in enumerate(good + junk)]
 
-    model = quality.fit(spark.createDataFrame(rows(60), "doc_id long, text string, quality int"))
+    taught = spark.createDataFrame(rows(60), "doc_id long, text string, quality int")
+    model = quality.fit(taught, taught)
     unseen = rows(40)
     scores = {r.doc_id: r.score for r in quality.scored(spark.createDataFrame(unseen + [(999, None, 0)], "doc_id long, text string, q int"), model).collect()}
     assert all((scores[i] >= 0.5) == good for i, _, good in unseen) and 0 <= scores[999] <= 1
