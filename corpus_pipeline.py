@@ -14,7 +14,7 @@ from dimflow.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a classifier, learnt from the folder's labels, calls toxic."""
-    return toxicity.without_toxic(docs, toxicity.fit(queries.labelled_documents(spark, sf_dir)))
+    return toxicity.without_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
