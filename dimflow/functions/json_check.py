@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 JSON_BLANKS = " \t\n\r"
 
 
+# Lengths that a JSON string and a number may have. ``try_parse_json`` stops at 20 million characters
+# and 1,000 digits, so what it refuses is read once more with these limits.
+LENGTH_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+
 def wrapped_variant(value: str = "value") -> Column:
     """The parsed array of the value and its hash; null when the text is not JSON."""
-    return F.expr(f"try_parse_json(concat('[', {value}, ',', xxhash64({value}), ']'))")
+    wrapped = F.expr(f"concat('[', {value}, ',', xxhash64({value}), ']')")
+    return F.coalesce(F.try_parse_json(wrapped), F.from_json(wrapped, "variant", STRICT_JSON_OPTIONS))
 
 
 def first_json_char(value: str = "value") -> Column:
@@ -64,10 +70,26 @@ def integer_field(v: str, path: str) -> Column:
 
 def text_map_field(v: str, path: str) -> Column:
     """An object field as MAP<STRING,STRING>: strings unchanged, integers as digits, true/false,
-    nested values as compact JSON, JSON null as null. Null when the field is not an object."""
+    nested values as compact JSON, JSON null as null. Null when the field is not an object. See
+    :func:`with_exact_texts` for what a VARIANT rounds or sorts."""
     return F.expr(f"try_variant_get({v}, '{path}', 'map<string,string>')")
 
 
+def with_exact_texts(texts: str, field: str, value: str = "value") -> Column:
+    """The text map of the object's ``field`` with nested values in the order of the text and long
+    integers with all their digits.
+
+    A VARIANT sorts the keys of nested objects and keeps integers of over 38 digits as rounded
+    numbers. Rows that hold such values are read again from the text; all others are left alone."""
+    def rewritten(text: Column) -> Column:
+        return (text.startswith("{") | text.startswith("[") | text.isin("Infinity", "-Infinity")
+                | (text.contains("E") & text.rlike("^-?[0-9.]+E[0-9]+$")))
+
+    again = F.from_json(value, f"{field} map<string,string>", STRICT_JSON_OPTIONS)[field]
+    exact = F.transform_values(texts, lambda key, text: F.when(rewritten(text), F.try_element_at(again, key)).otherwise(text))
+    return F.when(F.exists(F.map_values(texts), rewritten), exact).otherwise(F.col(texts))
+
+
 # JSON reader options that accept the JSON grammar and nothing more.
 STRICT_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -78,6 +100,7 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "allowComments": "false",
     "mode": "PERMISSIVE",
+    **LENGTH_LIMITS,
 }
 
 

@@ -10,8 +10,8 @@ Every record ends in exactly one of three places:
 * dropped silently, counted per reason: ``other_database``, ``other_type``, ``empty_payload``.
 
 The value is parsed once into a VARIANT; all fields come from it. Payload values become text:
-JSON strings unchanged, integers as digits, true/false, nested values as compact JSON (object keys
-in sorted order), JSON null as null.
+JSON strings unchanged, integers as digits, true/false, nested values as compact JSON, JSON null as
+null.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from dimflow.functions.json_check import (
     string_field,
     text_map_field,
     variant_kind,
+    with_exact_texts,
     wrapped_variant,
 )
 
@@ -98,6 +99,7 @@ def classify_changes(records: DataFrame, database: str = DEFAULT_DATABASE) -> Da
               .when(payload_not_object, F.lit("not_object"))
               .when(empty_payload, F.lit("empty_payload")))
     return (df.withColumn("status", status).withColumn("reason", reason)
+            .withColumn("payload", with_exact_texts("payload", "data"))
             .drop("data_null", "_repeated", "_brace"))
 
 

@@ -55,7 +55,7 @@ def as_text(v):
     if isinstance(v, int):
         return str(v)
     if isinstance(v, (dict, list)):
-        return json.dumps(v, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return repr(v)
 
 

@@ -23,6 +23,7 @@ ODD_VALUES = [
     envelope(type_="bootstrap-insert", data={"id": 2}),
     envelope(type_="delete", data={"id": 3}),
     envelope(type_="update", data={"id": 3, "name": "y"}, old={"name": "x"}),
+    envelope(data={"id": int("7" * 50), "tree": {"b": {"z": 1, "a": [int("8" * 45), "x"]}, "a": None}, "list": [], "note": "1E5 {"}),
     envelope(type_="INSERT"),
     envelope(type_="bootstrap-start", data={}),
     envelope(type_="table-create"),
@@ -113,3 +114,16 @@ def test_envelope_fields(spark):
     assert rows[0].has_old and rows[0].payload_kind == "object" and rows[0].xid == 7
     assert rows[1].database is None and rows[1].payload_kind == "null" and not rows[1].has_old
     assert rows[2].payload_kind == "array" and rows[2].event_ts is None and rows[2].xid == 2
+
+
+def test_long_strings_and_numbers_are_clean(spark):
+    head = '{"database":"shopdb","table":"t","type":"insert","ts":1,"data":{"id":'
+
+    def read(value):
+        return tuple(changelog.classify_changes(spark.range(1).select(F.lit(1).alias("seq"), value.alias("value"))).select(
+            "reason", F.length(F.col("payload")["note"]), F.col("payload")["id"]).first())
+
+    note = F.repeat(F.lit("x"), 21_000_000)
+    assert read(F.concat(F.lit(head + '1,"note":"'), note, F.lit('"}}'))) == (None, 21_000_000, "1")
+    assert read(F.concat(F.lit(head + '1,"id":2,"note":"'), note, F.lit('"}}'))) == ("duplicate_key", None, None)
+    assert read(F.concat(F.lit(head), F.repeat(F.lit("9"), 1500), F.lit("}}"))) == (None, None, "9" * 1500)
