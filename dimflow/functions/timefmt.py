@@ -61,3 +61,9 @@ def ts_to_date_time(ts_ms, zone: str = SHOP_ZONE) -> Column:
 def ts_to_partition(ts_ms, zone: str = SHOP_ZONE) -> Column:
     """Epoch ms → 'yyyyMMdd' day partition label at ``zone``."""
     return F.date_format(local_timestamp_ntz(ts_ms, zone), "yyyyMMdd")
+
+
+def day_window(timestamp, zone: str = SHOP_ZONE) -> Column:
+    """The local day at ``zone`` that holds a timestamp, as a window for grouping."""
+    midnight = -_offset_ms(zone) % MS_PER_DAY // 1000
+    return F.window(_as_col(timestamp), "1 day", startTime=f"{midnight} seconds")

@@ -158,14 +158,18 @@ def order_details_by_day(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(dated.schema).parquet(path).select(*dated.columns)
 
 
-def sku_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sku_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sku of the final images with its name and those of its spu, trademark and category."""
     imgs = stored_images(spark, tables_dir,
                          ["dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3"])
     sku = imgs["dim_sku_info"]
     chain = ops.sku_chain(sku, imgs["dim_spu_info"], imgs["dim_base_trademark"], imgs["dim_base_category3"])
-    named = chain.join(sku.select(F.col("row_key").alias("sku_key"), "sku_name"), "sku_key").withColumnRenamed(
+    return chain.join(sku.select(F.col("row_key").alias("sku_key"), "sku_name"), "sku_key").withColumnRenamed(
         "sku_key", "row_key")
-    return ops.sku_order_summary(tables.order_details(spark, tables_dir), named)
+
+
+def sku_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.sku_order_summary(tables.order_details(spark, tables_dir), sku_names(spark, tables_dir))
 
 
 def fact_table_split(spark: SparkSession, tables_dir: str) -> DataFrame:
