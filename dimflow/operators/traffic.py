@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.timefmt import MS_PER_DAY, SHOP_ZONE, local_timestamp_ntz
+from dimflow.operators.lookup import key_text
 from dimflow.operators.ordered import last_known
 
 
@@ -66,3 +67,25 @@ def search_orders(page_log: DataFrame, details: DataFrame, within_ms: int = MS_P
     return line.groupBy(recent.alias("keyword")).agg(
         F.count_if(F.col("bought") == 0).alias("views"), F.count_if(F.col("bought") == 1).alias("details"),
         F.count_distinct("order_id").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(26,2)").alias("amount"))
+
+
+def user_retention(clean: DataFrame, page_log: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+    """Of the users who registered on a day, how many opened the app on each later day.
+
+    One row per registration day and number of days since, the day itself always among them. Users
+    register when their row is first inserted."""
+    def day(ts_ms):
+        return local_timestamp_ntz(ts_ms, zone).cast("date")
+
+    inserts = clean.where("source_table = 'user_info' AND change_type = 'insert' AND event_ts IS NOT NULL")
+    users = (inserts.select(F.try_element_at("payload", F.lit("id")).alias("user"), "event_ts").where("user IS NOT NULL")
+             .groupBy("user").agg(day(F.min("event_ts") * 1000).alias("registered")))
+    active = page_log.where("user_id IS NOT NULL").select(key_text("user_id").alias("user"), day("ts").alias("day")).distinct()
+    later = users.join(active, "user").select("registered", F.date_diff("day", "registered").alias("days_later")).where("days_later >= 0")
+    # Every user is counted on day 0, active or not.
+    counted = (users.select("registered", F.lit(0).alias("days_later"), F.lit(1).alias("new"), F.lit(0).alias("active"))
+               .union(later.select("registered", "days_later", F.lit(0), F.lit(1)))
+               .groupBy("registered", "days_later").agg(F.sum("new").alias("new"), F.sum("active").alias("active_users")))
+    of_day = Window.partitionBy("registered")
+    return counted.select(F.date_format("registered", "yyyy-MM-dd").alias("register_day"), "days_later",
+                          F.sum("new").over(of_day).alias("new_users"), "active_users")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import traffic
+from dimflow.plans import sync
 from dimflow.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def search_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.search_orders(read_table(spark, tables_dir, "page_log"), read_table(spark, tables_dir, "order_details"))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new users come back on each later day."""
+    return traffic.user_retention(sync.etl_clean(spark, tables_dir), read_table(spark, tables_dir, "page_log"))
+
+
 # The same in SQL (DuckDB dialect).
 KEYWORD_PAGE_VIEW_WINDOW_SQL = """
 SELECT strftime(make_timestamp((w * 600 + 8 * 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
@@ -69,3 +75,19 @@ SELECT keyword, CAST(sum(views) AS BIGINT) AS views, CAST(sum(details) AS BIGINT
        count(DISTINCT order_id) AS orders, CAST(sum(amount) AS DECIMAL(26,2)) AS amount
 FROM rows_of_both GROUP BY keyword
 """
+
+USER_RETENTION_SQL = f"""
+WITH clean AS MATERIALIZED ({sync.ETL_CLEAN_SQL}),
+users AS (
+  SELECT map_extract_value(payload, 'id') AS person, (min(event_ts) + 8 * 3600) // 86400 AS registered FROM clean
+  WHERE source_table = 'user_info' AND change_type = 'insert' AND event_ts IS NOT NULL AND map_extract_value(payload, 'id') IS NOT NULL
+  GROUP BY 1
+), active AS (SELECT DISTINCT CAST(user_id AS VARCHAR) AS person, (ts // 1000 + 8 * 3600) // 86400 AS day FROM page_log),
+lines AS (
+  SELECT registered, 0 AS days_later, 0 AS active FROM users
+  UNION ALL SELECT registered, day - registered, 1 FROM users JOIN active USING (person) WHERE day >= registered
+)
+SELECT strftime(make_timestamp(registered * 86400 * 1000000), '%Y-%m-%d') AS register_day, CAST(days_later AS INTEGER) AS days_later,
+       (SELECT count(*) FROM users u WHERE u.registered = l.registered) AS new_users, CAST(sum(active) AS BIGINT) AS active_users
+FROM lines l GROUP BY registered, days_later
+"""

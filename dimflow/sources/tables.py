@@ -44,10 +44,10 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
-def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_records(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
     """The shop database change topic: seq (arrival order), broker position and value text."""
     return spread(read_table(spark, tables_dir, "change_records").select(
-        "seq", "msg_partition", "msg_offset", "value"), "seq")
+        "seq", "msg_partition", "msg_offset", "value", *more), "seq")
 
 
 def config_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
