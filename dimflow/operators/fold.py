@@ -36,7 +36,10 @@ def cell_states(cells: DataFrame, resets: DataFrame) -> DataFrame:
     """Per (sink_table, row_key, column): the newest value and its seq; deletes appear as the row
     with a null column and the seq of the key's last delete. Adds, per key, ``deleted_seq`` (last
     delete) and ``last_cell_seq`` (newest written cell)."""
-    live = after_resets(cells.select("seq", "sink_table", "row_key", "column", "value"), resets)
+    return _states(after_resets(cells.select("seq", "sink_table", "row_key", "column", "value"), resets))
+
+
+def _states(live: DataFrame) -> DataFrame:
     newest = live.groupBy("sink_table", "row_key", "column").agg(
         F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
     by_key = Window.partitionBy("sink_table", "row_key")
@@ -45,17 +48,19 @@ def cell_states(cells: DataFrame, resets: DataFrame) -> DataFrame:
             .withColumn("last_cell_seq", F.max(F.when(F.col("column").isNotNull(), F.col("seq"))).over(by_key)))
 
 
-def image_cells_with_seq(cells: DataFrame, resets: DataFrame) -> DataFrame:
-    """The final images with the seq of each value: sink_table, row_key, column, value, seq."""
-    states = cell_states(cells, resets)
-    kept = states.filter(F.col("column").isNotNull()
-                         & (F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))))
-    return kept.select(*IMAGE_COLUMNS, "seq")
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """What a store must keep of a cell log to fold later cells into it: per key, the newest value of
+    each column after the key's last delete, and that delete as a row with a null column."""
+    held = F.col("column").isNull() | F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))
+    return _states(cells).where(held).select("seq", *IMAGE_COLUMNS)
 
 
 def image_cells(cells: DataFrame, resets: DataFrame) -> DataFrame:
     """The final images, one row per (sink_table, row_key, column) with its value."""
-    return image_cells_with_seq(cells, resets).select(*IMAGE_COLUMNS)
+    states = cell_states(cells, resets)
+    kept = states.filter(F.col("column").isNotNull()
+                         & (F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))))
+    return kept.select(*IMAGE_COLUMNS)
 
 
 def tombstones(cells: DataFrame, resets: DataFrame, existing: DataFrame) -> DataFrame:
@@ -87,11 +92,3 @@ def row_counts(images: DataFrame, existing: DataFrame) -> DataFrame:
             .select("sink_table",
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
                     F.coalesce("cell_count", F.lit(0)).cast("long").alias("cell_count")))
-
-
-def merge_images(stored: DataFrame, new_cells: DataFrame, resets: DataFrame) -> DataFrame:
-    """Upsert new cells into stored images that carry the seq of each value. Stored values are
-    cells like any other, so the result equals one fold over all changes, and merging the same
-    slice again changes nothing."""
-    old = stored.select("seq", "sink_table", "row_key", "column", "value")
-    return image_cells_with_seq(old.unionByName(new_cells.select(*old.columns)), resets)

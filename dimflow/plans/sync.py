@@ -1,8 +1,8 @@
 """The dimension sync as one batch plan, and the queries over its stages.
 
 Every function takes the session and the folder holding the input tables and returns a DataFrame.
-:func:`run_dim_sync_batch` is the job that also writes everything: quarantine, cell log, one image
-table per sink table and the table actions.
+:func:`run_dim_sync_batch` is the job that also writes everything: quarantine, cell log, table
+actions and the dimension store.
 
 Plan shape: the change topic is scanned once with only ``seq`` and ``value`` read; the JSON is
 parsed once per row; routing is a broadcast join with the configuration timeline (a few rows per
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from dimflow.operators import changelog, config, fold, routing
 from dimflow.plans import configuration as config_sql
-from dimflow.sinks.store import write_batch, write_images
+from dimflow.sinks import dimensions
+from dimflow.sinks.store import stored, write_batch
 from dimflow.sources import tables
 
 
@@ -111,7 +112,7 @@ def dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     from dimflow.session import new_work_dir
 
     paths = run_dim_sync_batch(spark, tables_dir, out_dir or new_work_dir(spark, "dim-sync"))
-    return read_images(spark, paths["images"])
+    return dimensions.read_images(spark, paths["store"])
 
 
 def dim_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,34 +162,29 @@ def median_seq(spark: SparkSession, tables_dir: str, ranges: int = 4096) -> int
 
 
 def dim_image_incremental_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the images from records up to the median seq, store them, merge the rest into them
-    and store the merged images as the next version. Returns the merged images."""
+    """Build the images from records up to the median seq, store them, merge the rest into them in
+    their place, and return the merged images. The topic is parsed once for both."""
     from dimflow.session import new_work_dir
 
     store = store_dir or new_work_dir(spark, "dim-images")
     split = median_seq(spark, tables_dir)
     inp = inputs(spark, tables_dir)
-    resets = config.sink_table_resets(inp.changes)
-    all_cells = cells(inp)
-    # Tables that are dropped later still stand in the first images; the merge empties them.
-    first = fold.image_cells_with_seq(all_cells.filter(F.col("seq") <= F.lit(split)),
-                                      resets.filter(F.col("reset_seq") <= F.lit(split)))
-    first.write.mode("overwrite").parquet(f"{store}/version=1")
-    stored = spark.read.parquet(f"{store}/version=1")
-    merged = fold.merge_images(stored, all_cells.filter(F.col("seq") > F.lit(split)), resets)
-    merged.write.mode("overwrite").parquet(f"{store}/version=2")
-    return spark.read.parquet(f"{store}/version=2").select(*fold.IMAGE_COLUMNS)
+    log = stored(cells(inp))
+    for slice_ in (log.filter(F.col("seq") <= F.lit(split)), log.filter(F.col("seq") > F.lit(split))):
+        dimensions.merge_cells(spark, store, slice_)
+    dimensions.apply_actions(spark, store, config.sink_ddl_actions(inp.changes))
+    return dimensions.read_images(spark, store)
 
 
 def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch_id: int = 0,
                        database: str = changelog.DEFAULT_DATABASE) -> dict[str, str]:
     """The whole batch job with its outputs: quarantine (parse rejects and rows without a row
-    key), the cell log of this batch partitioned by sink table, the table actions, and one image
-    table per sink table. Returns the output folders."""
+    key), the cell log of this batch partitioned by sink table, the table actions, and the dimension
+    store with these actions applied and the images of all logged cells. Returns the output folders."""
     inp = inputs(spark, tables_dir)
     out = out_dir.rstrip("/")
     paths = {"quarantine": f"{out}/quarantine", "cell_log": f"{out}/cell_log",
-             "table_actions": f"{out}/table_actions", "images": f"{out}/images"}
+             "table_actions": f"{out}/table_actions", "store": f"{out}/store"}
     # Parsed once for both outputs; kept on the executors between the two writes.
     classified = changelog.classify_changes(inp.records, database).persist()
     try:
@@ -199,10 +195,12 @@ def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch
         write_batch(routing.cell_log(route), paths["cell_log"], batch_id, partition_by=("sink_table",))
     finally:
         classified.unpersist()
-    write_batch(config.sink_ddl_actions(inp.changes), paths["table_actions"], batch_id)
+    actions = config.sink_ddl_actions(inp.changes)
+    write_batch(actions, paths["table_actions"], batch_id)
+    dimensions.apply_actions(spark, paths["store"], actions)
     logged = spark.read.schema(CELL_LOG_SCHEMA).option("basePath", paths["cell_log"]).parquet(
         f"{paths['cell_log']}/batch_id=*")
-    write_images(fold.image_cells(logged, config.sink_table_resets(inp.changes)), paths["images"])
+    dimensions.merge_cells(spark, paths["store"], logged, rebuild=True)
     return paths
 
 
@@ -210,13 +208,6 @@ def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch
 CELL_LOG_SCHEMA = ("seq bigint, sink_family string, row_key string, op_type string, column string, "
                    "value string, sink_table string, batch_id bigint")
 
-IMAGE_SCHEMA = "row_key string, column string, value string, sink_table string"
-
-
-def read_images(spark: SparkSession, images_dir: str) -> DataFrame:
-    """The image tables written by the job: sink_table, row_key, column, value."""
-    return spark.read.schema(IMAGE_SCHEMA).parquet(images_dir).select(*fold.IMAGE_COLUMNS)
-
 
 # The queries above stated in SQL over the same tables (DuckDB dialect). The envelope is read
 # with DuckDB's JSON functions; a key repeated in the envelope, its payload or its old values

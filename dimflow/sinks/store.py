@@ -1,5 +1,5 @@
-"""Retry-safe writers: the per-batch cell log and quarantine, image tables per sink table, topic
-records, day-partitioned fact folders, and lineage cuts in the shared checkpoint folder.
+"""Retry-safe writers: the per-batch cell log and quarantine, topic records, day-partitioned fact
+folders, and lineage cuts in the shared checkpoint folder.
 
 Each micro-batch or batch run writes its own folder ``batch_id=<id>`` as a whole, with overwrite;
 a retried batch therefore replaces exactly its own earlier output, whatever configuration it saw.
@@ -34,13 +34,6 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         raise
 
 
-def write_images(images: DataFrame, root: str) -> None:
-    """One image table per sink table: ``<root>/sink_table=<name>/`` holding row_key, column,
-    value. Only the sink tables present in ``images`` are replaced."""
-    (images.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sink_table").parquet(root))
-
-
 def write_day_partitions(df: DataFrame, path: str, partition_col: str = "dt") -> None:
     """Write ``df`` partitioned by day; only the days present in ``df`` are replaced, so one
     day can be rewritten alone."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.names import snake_to_camel, snake_to_camel_name
 from dimflow.operators import changelog, config, fold, routing
 from dimflow.plans import sync
+from dimflow.sinks import dimensions
 
 CFG = "seq bigint, value string"
 ROWS = "source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
@@ -153,18 +154,41 @@ def test_fold_equals_replay_in_any_input_order(spark):
         assert got == expect
 
 
-def test_merge_equals_full_fold_and_is_idempotent(spark):
+def test_merge_equals_full_fold_and_is_idempotent(spark, scratch):
     log = [r for r in _random_log(seed=5) if not (r[3] is not None and r[4] is None)]
     schema = "seq bigint, sink_table string, row_key string, column string, value string"
     cells = spark.createDataFrame(log, schema)
-    resets = spark.createDataFrame([("t", 250)], "sink_table string, reset_seq bigint")
-    full = {tuple(r) for r in fold.image_cells(cells, resets).collect()}
-    first = fold.image_cells_with_seq(cells.filter(F.col("seq") <= 150), resets)
-    rest = cells.filter(F.col("seq") > 150)
-    merged = fold.merge_images(first, rest, resets)
-    assert {tuple(r) for r in merged.select(*fold.IMAGE_COLUMNS).collect()} == full
-    again = fold.merge_images(merged, rest, resets)
-    assert {tuple(r) for r in again.select(*fold.IMAGE_COLUMNS).collect()} == full
+    actions = "seq bigint, step int, sink_table string, sink_family string, action string"
+    full = {tuple(r) for r in fold.image_cells(cells, spark.createDataFrame([("t", 250)], "sink_table string, reset_seq bigint")).collect()}
+    # The drop is applied between two merges; slices come in order, again, and late.
+    for i, (low, high) in enumerate([(0, 150), (150, 300), (400, 10_000), (150, 300), (300, 400)]):
+        dimensions.merge_cells(spark, scratch, cells.where(f"seq > {low} AND seq <= {high}"), buckets=4)
+        if i == 1:
+            dimensions.apply_actions(spark, scratch, spark.createDataFrame([(250, 1, "t", "info", "drop"), (250, 2, "t", "info", "create")], actions))
+    assert {tuple(r) for r in dimensions.read_images(spark, scratch).collect()} == full
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    schema = "seq bigint, sink_table string, row_key string, column string, value string"
+    dimensions.merge_cells(spark, scratch, spark.createDataFrame([(i, "t", str(i), "id", str(i)) for i in range(100)], schema), buckets=8)
+    before = dimensions.current(spark, f"{scratch}/images")["folders"]
+    dimensions.merge_cells(spark, scratch, spark.createDataFrame([(200, "t", "5", "id", "new"), (201, "t", "5", None, None), (202, "t", "5", "id", "x")], schema))
+    after = dimensions.current(spark, f"{scratch}/images")["folders"]
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    image = {r.row_key: r.value for r in dimensions.read_images(spark, scratch).collect()}
+    assert image == {str(i): str(i) for i in range(100)} | {"5": "x"}
+
+
+def test_table_actions_are_applied_in_order_and_once(spark, scratch):
+    schema = "seq bigint, step int, sink_table string, sink_family string, action string"
+    actions = [(5, 2, "b", "g", "create"), (5, 1, "b", "f", "drop"), (1, 1, "a", "f", "create"), (2, 1, "a", "other", "create"),
+               (3, 1, "b", "f", "create"), (4, 1, "c", "f", "create"), (6, 1, "c", "f", "drop"), (7, 1, "never", "f", "drop")]
+    for _ in range(2):
+        dimensions.apply_actions(spark, scratch, spark.createDataFrame(actions, schema))
+        assert sorted(map(tuple, dimensions.existing_tables(spark, scratch).collect())) == [("a", "f", 1), ("b", "g", 5)]
+    dimensions.apply_actions(spark, scratch, spark.createDataFrame([(8, 1, "a", "f", "drop")], schema))
+    assert [r.sink_table for r in dimensions.existing_tables(spark, scratch).collect()] == ["b"]
+    assert dimensions.existing_tables(spark, f"{scratch}/none").count() == dimensions.read_images(spark, f"{scratch}/none").count() == 0
 
 
 def test_salted_routing_equals_broadcast_routing(spark):
