@@ -1,8 +1,9 @@
 """Text quality by a vote of the most similar labelled texts.
 
-A text is described by how often each kind of character follows each other, weighted as terms of
-a search index are, and brought to a few latent dimensions by a singular value decomposition of
-the labelled texts. Each document is compared with every labelled vector, in blocks, and the
+A text is described by its words, by the kinds of characters that follow each other or stand two
+apart (which tells sentences from shuffled words), and by what it repeats. These terms are weighted as
+those of a search index are, and brought to a few latent dimensions by a singular value decomposition
+of the labelled texts. Each document is compared with every labelled vector, in blocks, and the
 nearest vote with their similarity as weight.
 """
 
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +48,30 @@ def character_kinds() -> np.ndarray:
 
 KINDS = character_kinds()
 N_KINDS = int(KINDS.max()) + 1
-N_TERMS = N_KINDS**2 + 1
+N_WORDS = 512
+N_TERMS = 2 * N_KINDS**2 + N_WORDS + 2
+
+
+@lru_cache(maxsize=200_000)
+def word_place(word: str) -> int:
+    return crc32(word.encode("utf-8", "replace")) % N_WORDS
 
 
 def terms(text: str) -> np.ndarray:
-    """Damped shares of each pair of neighbouring character kinds, and of words said twice in a
-    row."""
+    """Damped shares of each pair of character kinds, next to each other and two apart, of hashed
+    words, of words said twice in a row, and of characters in lines that came before."""
     kinds = KINDS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    words = text.split()
-    found = np.zeros(N_TERMS)
-    if len(kinds) > 1:
-        found[:-1] = np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_KINDS**2) / (len(kinds) - 1)
-    if len(words) > 1:
-        found[-1] = sum(map(eq, words, words[1:])) / (len(words) - 1)
+    words, lines = text.split(), text.split("\n")
+    found = np.zeros(N_TERMS, np.float32)
+    for apart in (1, 2):
+        if len(kinds) > apart:
+            pairs = np.bincount(kinds[:-apart] * N_KINDS + kinds[apart:], minlength=N_KINDS**2)
+            found[(apart - 1) * N_KINDS**2:apart * N_KINDS**2] = pairs / (len(kinds) - apart)
+    if words:
+        found[2 * N_KINDS**2:-2] = np.bincount([word_place(w) for w in words], minlength=N_WORDS) / len(words)
+        found[-2] = sum(map(eq, words, words[1:])) / len(words)
+    if len(lines) > 1:
+        found[-1] = 1 - sum(map(len, set(lines))) / max(1, sum(map(len, lines)))
     return np.log1p(1000 * found)
 
 
@@ -88,14 +102,24 @@ class QualityModel:
         return np.clip((weight * self.labels[near]).sum(1) / weight.sum(1), 0, 1)
 
 
+def directions(table: np.ndarray, dims: int, passes: int = 12) -> np.ndarray:
+    """The leading right singular vectors of ``table``, by repeated multiplication of a few columns."""
+    basis = np.random.default_rng(3).normal(size=(table.shape[1], min(dims + 8, *table.shape))).astype(np.float32)
+    for _ in range(passes):
+        basis = np.linalg.qr(table.T @ (table @ basis))[0]
+    _, _, turned = np.linalg.svd(table @ basis, full_matrices=False)
+    return (basis @ turned.T)[:, :dims]
+
+
 def train(texts: list[str], quality: list[int], dims: int = 48) -> QualityModel:
     if not texts:
         return QualityModel(np.ones(N_TERMS), np.zeros((N_TERMS, 1)), np.zeros((0, 1)), np.zeros(0))
     table = np.stack([terms(t) for t in texts])
-    rarity = np.log((1 + len(texts)) / (1 + (table > 0).sum(0))) + 1
-    _, vectors = np.linalg.eigh((table * rarity).T @ (table * rarity))
-    model = QualityModel(rarity, vectors[:, ::-1][:, :dims], np.zeros((0, 1)), np.array(quality, np.float64))
-    model.vectors = model.embed(texts)
+    rarity = (np.log((1 + len(texts)) / (1 + (table > 0).sum(0))) + 1).astype(np.float32)
+    table *= rarity
+    model = QualityModel(rarity, directions(table, dims), np.zeros((0, 1)), np.array(quality, np.float64))
+    latent = table @ model.directions
+    model.vectors = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     return model
 
 
