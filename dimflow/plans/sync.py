@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators import changelog, config, fold, routing
+from dimflow.operators import changelog, config, fold, replay, routing
 from dimflow.plans import configuration as config_sql
 from dimflow.sinks import dimensions
 from dimflow.sinks.store import stored, write_batch
@@ -95,8 +95,14 @@ def projected_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.projected_cells(routed(inputs(spark, tables_dir)))
 
 
-def dim_cell_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cells(inputs(spark, tables_dir))
+def dim_cell_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the log of puts and deletes as one batch, partitioned by sink table, and read it back."""
+    from dimflow.session import new_work_dir
+
+    out = out_dir or new_work_dir(spark, "cell-log")
+    log = cells(inputs(spark, tables_dir))
+    write_batch(log, out, 0, partition_by=("sink_table",))
+    return spark.read.schema(CELL_LOG_SCHEMA).option("basePath", out).parquet(f"{out}/batch_id=*").select(*log.columns)
 
 
 def final_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +182,19 @@ def dim_image_incremental_merge(spark: SparkSession, tables_dir: str, store_dir:
     return dimensions.read_images(spark, store)
 
 
+def topic_replay_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the change topic and the configuration feed as one numbered log, events without a time to
+    a quarantine beside it, and return the log."""
+    from dimflow.session import new_work_dir
+
+    out = out_dir or new_work_dir(spark, "replay-log")
+    messages = tables.read_table(spark, tables_dir, "change_records").select("msg_partition", "msg_offset", "msg_time", "value")
+    events = replay.event_clock(tables.config_changes(spark, tables_dir))
+    write_batch(events.where("clock IS NULL").select("seq", "value", F.lit("no_time").alias("reason")), f"{out}/quarantine", 0)
+    write_batch(replay.replay_log(messages, events.where("clock IS NOT NULL")), f"{out}/log", 0)
+    return spark.read.parquet(f"{out}/log/batch_id=0")
+
+
 def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch_id: int = 0,
                        database: str = changelog.DEFAULT_DATABASE) -> dict[str, str]:
     """The whole batch job with its outputs: quarantine (parse rejects and rows without a row
@@ -407,3 +426,18 @@ CHANGE_TOPIC_INGEST_SQL = f"""
 SELECT c.seq, r.msg_partition, r.msg_offset, c.source_table, c.change_type, c.event_ts, c.payload
 FROM ({ETL_CLEAN_SQL}) c JOIN change_records r ON r.seq = c.seq
 """
+
+TOPIC_REPLAY_LOG_SQL = """
+WITH events AS (
+  SELECT seq, value, CASE WHEN json_type(value, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+                          THEN make_timestamp(1000 * CAST(json_extract_string(value, '$.source.ts_ms') AS BIGINT)) END AS clock
+  FROM config_changes
+), log AS (
+  SELECT max(msg_time AT TIME ZONE 'UTC') OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS clock, 1 AS kind,
+         msg_partition, msg_offset, CAST(NULL AS BIGINT) AS config_seq, value FROM change_records
+  UNION ALL SELECT clock, 0, NULL, NULL, seq, value FROM events WHERE clock IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY clock, kind, config_seq, msg_partition, msg_offset, value NULLS FIRST) AS position,
+       clock, msg_partition, msg_offset, config_seq, value
+FROM log
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.operators import words as ops
+from dimflow.session import new_work_dir
+from dimflow.sinks.store import write_topic
 from dimflow.sources import tables
 
 
@@ -20,8 +22,12 @@ def word_count_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count_running(words(spark, tables_dir))
 
 
-def word_count_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.topic_records(word_count(spark, tables_dir))
+def word_count_topic_records(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Write the final count of every word to a topic, and return the records from there."""
+    topic = topic_dir or new_work_dir(spark, "word-count-topic")
+    records = ops.topic_records(word_count(spark, tables_dir))
+    write_topic(records, topic)
+    return spark.read.schema(records.schema).parquet(topic)
 
 
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

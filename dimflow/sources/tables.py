@@ -7,7 +7,7 @@ prunes the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The five columns of the dimension configuration table, as stored.
@@ -111,12 +111,34 @@ def kafka_options(bootstrap_servers: str, topic: str, group_id: str | None = Non
     return options
 
 
+# Places on the arrival clock in each millisecond.
+PLACES_PER_MS = 1 << 21
+
+
+def clock_seq(ts_ms: Column) -> Column:
+    """An event's place on the arrival clock that Kafka messages share: ahead of all messages of its
+    millisecond. Configuration events take it from the time they were made."""
+    return ts_ms * F.lit(PLACES_PER_MS)
+
+
 def kafka_change_records(kafka_df: DataFrame) -> DataFrame:
-    """Kafka rows → the change-record columns: value text, partition, offset. Arrival order is the
-    offset within a partition; producers key by row, so one row's changes share a partition."""
+    """Kafka rows → the change-record columns, with ``seq`` on one clock for all partitions.
+
+    A message's place is its time, then its offset, so a topic should stamp messages as they are
+    appended. Producers key by row, which keeps a row's changes in one partition and in order. (Offsets
+    count modulo 2,097,151 here: two changes of one row may swap if they share a millisecond and lie on
+    both sides of a multiple of it. :func:`dimflow.operators.replay.replay_log` has no such limit.)"""
     return kafka_df.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
+        (clock_seq(F.unix_millis("timestamp")) + 1 + F.col("offset") % (PLACES_PER_MS - 1)).alias("seq"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def kafka_config_changes(kafka_df: DataFrame) -> DataFrame:
+    """Kafka rows of the configuration's change feed → seq on the clock of the change records, and the
+    value. Events count from the time of the change that they carry, or else of their message."""
+    value = F.col("value").cast("string")
+    changed = F.get_json_object(value, "$.source.ts_ms").try_cast("bigint")
+    return kafka_df.select(clock_seq(F.coalesce(changed, F.unix_millis("timestamp"))).alias("seq"), value.alias("value"))
