@@ -3,7 +3,7 @@
 A page is cut into blocks at the tags that end a line. The first pass judges each block by where
 it stands, its length, the share of its words inside links and the share of stop words. Short
 blocks are often left open. In the second pass they take the label of the nearest decided
-neighbours.
+neighbours; those within an article look at its other blocks only.
 """
 
 from __future__ import annotations
@@ -40,10 +40,15 @@ HOLDERS = AROUND | MAIN | frozenset("body div section ul ol dl table figure fiel
 BREAKS = HOLDERS | frozenset("""p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption blockquote
 pre address hr legend summary center hgroup search html""".split())
 # Words of class, id and role that mark menus, notices, adverts, forms and reader comments.
-MARKED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|
+MARKS = r"""(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|
 modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|sidebar|widget|menu|nav|navbar|
 navigation|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|comments?|disqus|replies|search|contentinfo|
-complementary|alert|skip|tags?|toc)(?=$|[\s_-])""".replace("\n", ""), re.I)
+complementary|alert|skip|tags?|toc)""".replace("\n", "")
+MARKED = re.compile(rf"(?:^|[\s_-]){MARKS}(?=$|[\s_-])", re.I)
+# Within an article, names also tell sections by their subject ("related-work"). There, only names made
+# of nothing but marks and words for parts of a page count.
+PARTS = r"(?:area|articles|bar|block|body|bottom|box|buttons?|container|content|form|inline|inner|items?|links?|list|outer|posts|row|section|slot|top|unit|wrap|wrapper)"
+MARKED_INSIDE = re.compile(rf"(?:^|\s)(?:{PARTS}[_-]+)*{MARKS}(?:[_-]+(?:{MARKS}|{PARTS}|\d+))*(?=$|\s)", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 # What a tag matched is not given back, so that pages of unclosed tags take no longer than others.
@@ -82,6 +87,22 @@ def hidden_ends(tags: list[re.Match[str]]) -> dict[int, int]:
     return ends
 
 
+def page_forms(tags: list[re.Match[str]]) -> set[int]:
+    """The start tags of forms that hold an article, a title or several paragraphs. Some sites wrap
+    whole pages in one form."""
+    weight, starts, found = 0, [], set()
+    for i, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if name == "form" and not tag[2]:
+            starts.append((i, weight))
+        elif name == "form" and starts:
+            start, before = starts.pop()
+            found |= {start} if weight - before >= 3 else set()
+        elif not tag[2]:
+            weight += 3 if name in MAIN or name == "h1" else name == "p"
+    return found | {start for start, before in starts if weight - before >= 3}
+
+
 def blocks(page: str) -> Iterator[Block]:
     """Cut a page at its block tags. Line breaks within a block are white space; unclosed and
     misnested tags end with the element around them."""
@@ -90,7 +111,7 @@ def blocks(page: str) -> Iterator[Block]:
     in_head, in_title, hidden_to = False, False, -1
     block = Block(False, False, False)
     tags = list(TAG.finditer(page))
-    ends = hidden_ends(tags)
+    ends, wrappers = hidden_ends(tags), page_forms(tags)
     for i, tag in enumerate(tags):
         piece = page[at:tag.start()]
         at = tag.end()
@@ -121,8 +142,9 @@ def blocks(page: str) -> Iterator[Block]:
                     around, main = open_elements[-1][1:] if open_elements else (False, False)
                     names = " ".join("".join(n) for n in NAMED.findall(tag[4]))
                     # An article's own header holds its title.
-                    around = (around or bool(UNSEEN.search(tag[4])) or name in AROUND and not (name == "header" and main)
-                              or name not in MAIN and name != "body" and bool(MARKED.search(names)))
+                    title = main and name == "header"
+                    marked = name not in MAIN and name != "body" and not title and (MARKED_INSIDE if main else MARKED).search(names)
+                    around = around or bool(UNSEEN.search(tag[4]) or marked or name in AROUND and not title and i not in wrappers)
                     open_elements.append((name, around, main or name in MAIN))
                 elif any(name == element[0] for element in open_elements):
                     while open_elements.pop()[0] != name:
@@ -131,7 +153,7 @@ def blocks(page: str) -> Iterator[Block]:
             around, main = open_elements[-1][1:] if open_elements else (False, False)
             if name not in HOLDERS and not tag[2] and tag[4]:
                 names = " ".join("".join(n) for n in NAMED.findall(tag[4]))
-                around = around or bool(UNSEEN.search(tag[4])) or bool(MARKED.search(names))
+                around = around or bool(UNSEEN.search(tag[4]) or not heading and (MARKED_INSIDE if main else MARKED).search(names))
             block = Block(around, main, heading)
     if not in_title:
         block.parts.append(page[at:])
@@ -143,34 +165,49 @@ def first_label(block: Block, text: str) -> bool | None:
     if block.around:
         return False
     links = block.linked / len(text)
-    if links > 0.5 and not block.main:
-        return False
-    if block.main:
-        return True if links <= 0.5 or len(text) > 200 else None
+    if links > 0.5:
+        return (True if len(text) > 200 else None) if block.main else False
     words = text.lower().split()
     stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+    if block.main:
+        return True if stops >= 0.15 or len(text) >= 70 else None
     if len(text) >= 70 and links <= 0.2:
         return True if stops >= 0.15 or len(text) >= 200 else None
     return None
 
 
+def decided_before(found: list[tuple[Block, str]], labels: list[bool | None]) -> list[bool | None]:
+    """For each block the label of the nearest decided one before it; for one in an article, of the
+    nearest in an article."""
+    near, last = [], {True: None, False: None}
+    for (block, _), label in zip(found, labels):
+        near.append(last[block.main])
+        if label is not None:
+            last[False] = label
+            last[True] = label if block.main and not block.around else last[True]
+    return near
+
+
 def main_text(page: str) -> str:
     """Text blocks of the article, one per line; empty if there is none."""
     found = [(block, text) for block in blocks(page) if (text := block.text())]
     labels = [first_label(block, text) for block, text in found]
-    has_main = any(block.main and label for (block, _), label in zip(found, labels))
-    ahead: list[bool | None] = [None] * len(found)
-    for i in range(len(found) - 2, -1, -1):
-        ahead[i] = labels[i + 1] if labels[i + 1] is not None else ahead[i + 1]
-    behind, lines = None, []
-    for (block, text), label, after in zip(found, labels, ahead):
+    # One linked line can belong to an article. Several in a row are a menu.
+    linked = [block.main and block.linked > 0.5 * len(text) and label is None for (block, text), label in zip(found, labels)]
+    labels = [False if here and (before or after) else label
+              for label, before, here, after in zip(labels, [False, *linked], linked, [*linked[1:], False])]
+    has_main = any(block.main and not block.around and label is not False for (block, _), label in zip(found, labels))
+    behind, ahead = decided_before(found, labels), decided_before(found[::-1], labels[::-1])[::-1]
+    lines = []
+    for (block, text), label, before, after in zip(found, labels, behind, ahead):
         good = label
-        if label is None:
+        if label is None and block.main:
+            good = before is not False or after is not False
+        elif label is None:
             # Between text and surroundings, only a heading goes with the text that follows it.
-            good = bool(after) if block.heading else behind is not False and after is not False and bool(behind or after)
+            good = bool(after) if block.heading else before is not False and after is not False and bool(before or after)
         if good and (block.main or not has_main):
             lines.append(text)
-        behind = label if label is not None else behind
     return "\n".join(lines)
 
 

@@ -164,6 +164,23 @@ def test_page_text_follows_unclosed_elements(start):
     assert html_text.main_text(page) == "First line.\nSecond line."
 
 
+PROSE = "The old mill stood by the river, and it was not the only one that the people of the town had built."
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>{0}</p></article>', "Title\n{0}"),
+    ('<article><p>{0}</p><h2 id="related-work">Related work</h2><p>{0}</p></article>', "{0}\nRelated work\n{0}"),
+    ('<article><section id="search-algorithms"><h2>Search</h2><p>{0}</p></section></article>', "Search\n{0}"),
+    ("<body><form action=/><nav><a href=/>Home</a></nav><h1>Title</h1><p>{0}</p><p>{0}</p></form></body>", "Title\n{0}\n{0}"),
+    ("<form><article><p>{0}</p></article></form>", "{0}"),
+    ("<article><p>{0}</p><p><a href=/s>Source of the figures</a></p></article><footer>Imprint</footer>", "{0}\nSource of the figures"),
+    ("<article><p>{0}</p><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></article>", "{0}"),
+    ('<article><p>{0}</p><div class="comments-area"><p>{0}</p></div><div class="ad-box">{0}</div><form><p>Your mail</p></form><p>End.</p></article>', "{0}\nEnd."),
+])
+def test_names_and_forms_within_an_article(page, text):
+    assert html_text.main_text(page.format(PROSE)) == text.format(PROSE)
+
+
 def test_page_text_without_tags_behind_its_head():
     text = "The rest of the page is plain text, and it is long enough to be the main text of the page."
     assert html_text.main_text(f"<head><title>No</title>{text}") == text
