@@ -108,11 +108,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
     reachable) and kept, a row per input row. Vectors without label, null or zero vectors, and
-    vectors with null, NaN or infinite components link with nothing. Of vectors of different
-    lengths, the shorter is taken to end in zeros."""
+    vectors with null, NaN or infinite components link with nothing, and neither do rows without a
+    vec_id. Rows that share a vec_id count as one, by the smallest label and vector, and get the same
+    result. Of vectors of different lengths, the shorter is taken to end in zeros."""
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), "embedding")
-    sound = vectors.where(usable() & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull())
-    keyed = stored(_keyed(sound), "unit-vectors", "lz4")
+    sound = vectors.where(usable() & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    single = sound.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.label", "row.embedding")
+    keyed = stored(_keyed(single), "unit-vectors", "lz4")
     passes = keyed.select("vec_id", "label", "unit", F.posexplode("keys").alias("pass", "key"))
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (passes.repartitionByRange(parts, "pass", "label", "key")

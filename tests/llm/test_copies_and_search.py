@@ -80,6 +80,15 @@ def test_vector_groups_equal_those_of_all_pairs(spark):
     assert [r.component_id for r in found] == components(range(len(rows)), linked)
 
 
+def test_vectors_without_an_id_and_repeated_rows(spark):
+    rows = [(1, "a", [1.0, 0.0]), (1, "a", [1.0, 0.0]), (2, "a", [2.0, 0.0]), (None, "a", [1.0, 0.0]), (None, "a", None), (3, "b", [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")
+    found = vector_copies.near_duplicates(table)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, None), (None, 0, None, None)]
+    assert vector_copies.near_duplicates(table.where("false")).count() == 0
+
+
 def test_search_equals_all_products(spark):
     rows, table = vectors(spark)
     whole = {r[0]: np.floor(256 * np.array(r[2])) for r in rows if r[0] == 0 or r[0] == 2 or r[0] >= 6}
