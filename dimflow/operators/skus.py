@@ -26,7 +26,7 @@ def price_effect(clean: DataFrame, details: DataFrame) -> DataFrame:
     # Along negative time, the last known start is the next one.
     turned = starts.select("sku_id", (-F.col("at")).alias("back"), "at", "price")
     periods = last_known(turned, ["sku_id"], ["back"], F.col("at"), "until", before=True).select(
-        "sku_id", "at", F.struct((F.col("at") / 1000).cast("long").alias("from_ts"), (F.col("until") / 1000).cast("long").alias("to_ts"), "price").alias("period"))
+        "sku_id", "at", F.struct(F.expr("at div 1000").alias("from_ts"), F.expr("until div 1000").alias("to_ts"), "price").alias("period"))
     copy = F.max(F.struct("ts_ms", "sku_id", "sku_num", "split_total_amount")).alias("copy")
     sold = details.groupBy("id").agg(copy).where("copy.sku_id IS NOT NULL")
     line = (periods.select("sku_id", "at", F.lit(0).alias("sold"), F.lit(0).cast("long").alias("id"), "period", F.lit(0).alias("sku_num"),
@@ -58,12 +58,11 @@ def bought_together(details: DataFrame) -> DataFrame:
     """Every pair of skus that share an order, with ``lift``: how many times more often they do than
     if skus were spread over orders by chance."""
     held = details.where("sku_id IS NOT NULL").select("order_id", "sku_id").distinct()
-    orders = held.agg(F.count_distinct("order_id").alias("n"))
+    n = held.select("order_id").distinct().count()
     alone = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
     pairs = (held.alias("a").join(held.alias("b"), F.expr("a.order_id = b.order_id AND a.sku_id < b.sku_id"))
              .groupBy(F.col("a.sku_id").alias("sku_a"), F.col("b.sku_id").alias("sku_b")).agg(F.count("*").alias("orders")))
     return (pairs.join(alone.select(F.col("sku_id").alias("sku_a"), F.col("orders").alias("orders_a")), "sku_a")
             .join(alone.select(F.col("sku_id").alias("sku_b"), F.col("orders").alias("orders_b")), "sku_b")
-            .join(F.broadcast(orders))  # one row
             .select("sku_a", "sku_b", "orders", "orders_a", "orders_b",
-                    (F.col("orders").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+                    (F.col("orders").cast("double") * F.lit(n) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
