@@ -48,13 +48,14 @@ def lookup_dim(facts: DataFrame, image: DataFrame, key: str, fields: dict[str, s
     """Left join ``facts`` with ``image`` where ``str(facts[key]) == image.row_key``.
 
     ``fields`` maps output column → image column. Every fact row is kept once (row keys are
-    unique in an image); a null key or a missing row gives nulls.
+    unique in an image); a null key or a missing row gives nulls. With ``broadcast``, the image is
+    sent to all tasks if it is small enough when it is counted.
     """
     alias = f"_dim_{key}"
     dim = image.select(F.col("row_key").alias(alias),
                        *[F.col(src).alias(out) for out, src in fields.items()])
     if broadcast:
-        dim = F.broadcast(dim)
+        dim = broadcast_if_small(dim)
     joined = facts.join(dim, key_text(facts[key]) == dim[alias], "left")
     return joined.drop(alias)
 

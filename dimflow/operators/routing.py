@@ -32,10 +32,11 @@ def route_changes(clean: DataFrame, timeline: DataFrame, keep: tuple[str, ...] =
                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Pair each clean record with the configuration event in force for its table at its arrival:
     the event of the same source table with the greatest valid_from below the record's seq. Records
-    without one, or governed by a delete, are dropped."""
+    without one, or governed by a delete, are dropped. ``kept`` holds the configured columns as a
+    list, cut once per event and not once per record."""
     cfg = timeline.select(
         F.col("source_table").alias("cfg_table"), "valid_from", "valid_to", "op",
-        "sink_table", "sink_family", "sink_row_key", "sink_columns")
+        "sink_table", "sink_family", "sink_row_key", "sink_columns", kept_columns("sink_columns").alias("kept"))
     cond = ((F.col("source_table") == F.col("cfg_table"))
             & (F.col("valid_from") < F.col("seq"))
             & (F.col("valid_to").isNull() | (F.col("seq") <= F.col("valid_to"))))
@@ -48,7 +49,7 @@ def route_changes(clean: DataFrame, timeline: DataFrame, keep: tuple[str, ...] =
                   .drop("_salt", "_cfg_salt"))
     joined = joined.filter(F.col("op") != F.lit("d"))
     return joined.select(
-        "seq", *keep, "source_table", "sink_table", "sink_family", "sink_row_key", "sink_columns",
+        "seq", *keep, "source_table", "sink_table", "sink_family", "sink_row_key", "sink_columns", "kept",
         F.col("change_type").alias(OP_TYPE), F.col("payload").alias("data"))
 
 
@@ -70,8 +71,7 @@ def row_keys(routed: DataFrame) -> DataFrame:
 
 def _projected(routed: DataFrame) -> DataFrame:
     keyed = with_row_key(routed).filter(F.col("row_key").isNotNull())
-    items = kept_columns("sink_columns")
-    cut = F.map_filter("data", lambda k, v: F.array_contains(items, k) & (k != F.lit(OP_TYPE)))
+    cut = F.map_filter("data", lambda k, v: F.array_contains("kept", k) & (k != F.lit(OP_TYPE)))
     return keyed.withColumn("cells", cut)
 
 
