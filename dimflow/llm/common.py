@@ -28,10 +28,10 @@ def stored(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
-def small_side(rows: DataFrame, entries: str | None = None) -> DataFrame:
+def small_side(rows: DataFrame, entries: Column | str | None = None) -> DataFrame:
     """Marks stored, narrow rows for a broadcast join if they are few; else Spark joins by shuffle.
 
-    ``entries`` names a column of lists, each entry of which counts as a row."""
+    ``entries`` is a column of lists, each entry of which counts as a row."""
     size = F.lit(1) if entries is None else 1 + F.greatest(F.size(entries), F.lit(0))
     return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_ROWS else rows
 

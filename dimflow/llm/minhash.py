@@ -237,10 +237,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns, without near-duplicates: of each group, one row with the
     smallest doc_id stays. Rows are told apart even if they share a doc_id or have none."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"), "row-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = groups.groupBy("component_id").agg(first.alias("_row"))
-    copies = stored(groups.select("_row").join(kept, "_row", "left_anti"), "copies")
-    return rows.join(small_side(copies), "_row", "left_anti").select(docs.columns)
+    # The documents' columns are kept in one, so that names of theirs cannot clash with those used here.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), width, percent)
+    groups = stored(groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.groupBy("component_id").agg(first.alias("row"))
+    copies = stored(groups.select("row").join(kept, "row", "left_anti"), "copies")
+    return rows.join(small_side(copies), "row", "left_anti").select("doc.*")

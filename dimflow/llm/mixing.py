@@ -90,7 +90,7 @@ def _taken(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) ->
     """What ``mixed`` returns, with the ``_row`` of each document."""
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
     sized = stored(docs.select("_row", F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")), "sizes")
+                               size.alias("size"), F.xxhash64(F.lit(seed), F.coalesce("doc_id", "_row")).alias("draw")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in sources]
@@ -127,9 +127,9 @@ def _taken(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) ->
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 17) -> DataFrame:
     """The mix itself: the rows of ``docs``, all columns, each as often as it is taken."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    taken = _taken(rows, weights, most, seed).where("taken > 0")
-    times = stored(taken.select("_row", (F.col("taken") / F.col("size")).cast("int").alias("_times")), "times")
+    # The documents' columns are kept in one, so that names of theirs cannot clash with those used here.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row")), "rows")
+    taken = _taken(rows.select("_row", "doc.doc_id", "doc.source", "doc.text"), weights, most, seed).where("taken > 0")
+    times = stored(taken.select("_row", (F.col("taken") / F.col("size")).cast("int").alias("times")), "times")
     return (rows.join(small_side(times), "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-            .select(docs.columns))
+            .select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*"))

@@ -5,6 +5,9 @@ all other strings with digits or an at sign are instances. The words around an i
 with its rough form, such as a range of digit counts, are lexical patterns. Patterns are scored by
 their instances and instances by their patterns, in turn; what stands where mostly known personal
 data stands is then reported as such, too. Everything runs as DataFrame expressions.
+
+Texts are searched in pieces, a row each, so that a text of any length takes time in proportion and
+can be spread over tasks. They are cut only where no match can lie on both sides.
 """
 
 from __future__ import annotations
@@ -30,6 +33,13 @@ LABEL = rf"(?:(?![0-9A-Fa-f]*+(?::[0-9A-Fa-f]*+){{3}})[^\s0-9@:={TAKEN}]*+[:=])?
 NUMBER = rf"[^\s\p{{L}}0-9@{TAKEN}]*+[0-9][^\s\p{{L}}@{TAKEN}]*+(?![^\s{TAKEN}])"
 INSTANCE = rf"(?<![^\s{TAKEN}])(?:{LABEL}{NUMBER}(?:(?<=[0-9)/-])\x20{NUMBER})*+|[^\s0-9@{TAKEN}]*+[0-9@][^\s{TAKEN}]*+)"
 CONTEXT = 40
+# A piece ends behind the first white space after so many characters that neither a number nor a
+# phrase of numbers goes on behind; a text without such a place is one piece.
+PIECE = 2048
+PIECES = rf"(?s).{{{PIECE}}}+.*?(?:[\t-\r]|(?<![0-9().\x20/-])\x20)|.+"
+# What leads up to a piece or follows it, without the words around that have digits or an at sign.
+LEAD, TRAIL = r"(?:^|\s)[^0-9@]*$", r"^[^0-9@]*(?:\s|$)"
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 ROUNDS, SUPPORT, CONFIDENCE = 3, 5, 0.9
 
 
@@ -54,23 +64,59 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matched(docs: DataFrame, name: str, pattern: str, possible: Column, text: str = "text") -> DataFrame:
+def _ends(lengths: str) -> Column:
+    """Running sums of a list of lengths.
+
+    A list that grows in a fold is copied each time, so sums are gathered for 256 lengths at once."""
+    def summed(at: Column, block: Column) -> Column:
+        begun = F.struct(at.alias("at"), F.array().cast("array<int>").alias("ends"))
+        return F.aggregate(block, begun, lambda a, n: F.struct((a["at"] + n).alias("at"), F.array_append(a["ends"], a["at"] + n).alias("ends")))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(256)), lambda i: F.slice(lengths, i, 256))
+    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks"))
+    # The list of one element gives the sums of a block a name, so that they are made once.
+    return F.aggregate(blocks, begun, lambda a, block: F.get(F.transform(F.array(summed(a["at"], block)), lambda done: F.struct(
+        done["at"].alias("at"), F.array_append(a["blocks"], done["ends"]).alias("blocks"))), F.lit(0)), lambda a: F.flatten(a["blocks"]))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """A row per piece of each text, at least one: its number, where it begins, its text, and what
+    stands before and behind it. The other columns stay."""
+    docs = docs.withColumn("_texts", F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)))
+    docs = docs.withColumn("_lengths", F.transform("_texts", F.length)).withColumn("_ends", _ends("_lengths"))
+    pieces = F.transform(F.arrays_zip("_texts", "_ends"), lambda p, i: F.struct(
+        i.alias("piece"), (p["_ends"] - F.length(p["_texts"])).alias("at"), p["_texts"].alias("text"),
+        F.when(i > 0, F.regexp_extract(F.right(F.get("_texts", i - 1), F.lit(CONTEXT)), LEAD, 0)).otherwise("").alias("lead"),
+        F.coalesce(F.regexp_extract(F.left(F.get("_texts", i + 1), F.lit(CONTEXT)), TRAIL, 0), F.lit("")).alias("trail")))
+    none = F.array(F.struct(F.lit(0).alias("piece"), F.lit(0).alias("at"), F.lit("").alias("text"), F.lit("").alias("lead"), F.lit("").alias("trail")))
+    kept = [c for c in docs.columns if c not in ("text", "_texts", "_lengths", "_ends")]
+    return docs.select(*kept, F.explode(F.when(F.size("_texts") > 0, pieces).otherwise(none)).alias("p")).select(*kept, "p.*")
+
+
+def _matched(pieces: DataFrame, name: str, pattern: str, possible: Column, text: str = "text") -> DataFrame:
     """Adds ``name``: start, end and value of each match, and up to 40 characters on either side.
 
     The strings between matches and the matches themselves alternate, so their lengths add up to
     the positions. Texts where no match is possible are not searched."""
     none = F.array().cast("array<string>")
-    docs = (docs.withColumn("_possible", possible)
-            .withColumn("_values", F.when(F.col("_possible"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none))
-            .withColumn("_gaps", F.when(F.size("_values") > 0, F.split(text, pattern, -1)).otherwise(none)))
-    lengths = F.transform("_values", lambda v, i: F.struct(F.length(F.get("_gaps", i)).alias("gap"), F.length(v).alias("own")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(lengths, empty, lambda a, x: F.struct(
-        (a["at"] + x["gap"] + x["own"]).alias("at"), F.array_append(a["starts"], a["at"] + x["gap"]).alias("starts")), lambda a: a["starts"])
+    pieces = (pieces.withColumn("_possible", possible)
+              .withColumn("_values", F.when(F.col("_possible"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none))
+              .withColumn("_gaps", F.when(F.size("_values") > 0, F.split(text, pattern, -1)).otherwise(none))
+              .withColumn("_lengths", F.transform("_values", lambda v, i: F.length(F.get("_gaps", i)) + F.length(v)))
+              .withColumn("_ends", _ends("_lengths")))
+
+    def before(i: Column) -> Column:
+        gap = F.get("_gaps", i)
+        return F.right(F.when(i == 0, F.concat("lead", gap)).otherwise(gap), F.lit(CONTEXT)).alias("before")
+
+    def after(i: Column) -> Column:
+        gap = F.get("_gaps", i + 1)
+        return F.left(F.when(i == F.size("_values") - 1, F.concat(gap, "trail")).otherwise(gap), F.lit(CONTEXT)).alias("after")
+
     found = F.transform("_values", lambda v, i: F.struct(
-        F.get("_starts", i).alias("start"), (F.get("_starts", i) + F.length(v)).alias("end"), v.alias("value"),
-        F.right(F.get("_gaps", i), F.lit(CONTEXT)).alias("before"), F.left(F.get("_gaps", i + 1), F.lit(CONTEXT)).alias("after")))
-    return docs.withColumn("_starts", starts).withColumn(name, found).drop("_possible", "_values", "_gaps", "_starts")
+        (F.get("_ends", i) - F.length(v)).alias("start"), F.get("_ends", i).alias("end"), v.alias("value"),
+        before(i), after(i)))
+    return pieces.withColumn(name, found).drop("_possible", "_values", "_gaps", "_lengths", "_ends")
 
 
 def _valid_matches(kind: str, place: int) -> Column:
@@ -89,9 +135,10 @@ def _without_seeds(text: str, spans: str) -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
 
 
-def base_spans(docs: DataFrame) -> DataFrame:
+def base_spans(pieces: DataFrame) -> DataFrame:
     """Adds ``base`` (start, kind, end of each valid match, in order), ``seeds`` (the same with
-    their values and surroundings) and ``instances`` (what else has digits or an at sign)."""
+    their values and surroundings) and ``instances`` (what else has digits or an at sign), all
+    counted from the start of their piece."""
     text = F.col("text")
     searches = {
         "email": (EMAIL, text.contains("@")),
@@ -100,12 +147,12 @@ def base_spans(docs: DataFrame) -> DataFrame:
         "phone": (PHONE, text.contains("+")),
     }
     for kind, (pattern, possible) in searches.items():
-        docs = _matched(docs, kind, pattern, possible)
+        pieces = _matched(pieces, kind, pattern, possible)
     matches = [_valid_matches(kind, place) for place, kind in enumerate(KINDS)]
-    docs = docs.withColumn("seeds", F.array_sort(F.concat(*matches))).drop(*KINDS)
-    docs = docs.withColumn("base", F.transform("seeds", lambda s: F.struct(s["start"], s["kind"], s["end"])))
-    docs = docs.withColumn("_rest", _without_seeds("text", "base"))
-    return _matched(docs, "instances", INSTANCE, F.col("_rest").rlike("[0-9@]"), "_rest").drop("_rest")
+    pieces = pieces.withColumn("seeds", F.array_sort(F.concat(*matches))).drop(*KINDS)
+    pieces = pieces.withColumn("base", F.transform("seeds", lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    pieces = pieces.withColumn("_rest", _without_seeds("text", "base"))
+    return _matched(pieces, "instances", INSTANCE, F.col("_rest").rlike("[0-9@]"), "_rest").drop("_rest")
 
 
 def _form(core: Column) -> Column:
@@ -131,18 +178,18 @@ def _occurrences(found: DataFrame) -> DataFrame:
     """Each instance without what is written around it, its form and contexts, and its kind if it is a seed."""
     # A seed that begins within the one before it, as a card number in a phone number, is left out.
     seeds = F.filter("seeds", lambda s, i: (i == 0) | (F.get("seeds", i - 1)["end"] <= s["start"]))
-    seeds = (found.select("row", F.explode(seeds).alias("s"))
-             .select("row", "s.start", "s.end", F.col("s.value").alias("core"), F.col("s.kind").alias("seed"), "s.before", "s.after"))
+    seeds = (found.select("row", "piece", F.explode(seeds).alias("s"))
+             .select("row", "piece", "s.start", "s.end", F.col("s.value").alias("core"), F.col("s.kind").alias("seed"), "s.before", "s.after"))
     lead = rf"^{LABEL}[^\p{{L}}0-9+(]*+"
     core = F.regexp_replace(F.regexp_replace("value", lead, ""), r"(?<=[\p{L}0-9)])[^\p{L}0-9)]++$", "")
     start = F.length("value") - F.length(F.regexp_replace("value", lead, ""))
-    others = (found.select("row", F.explode("instances").alias("i")).select("row", "i.*")
+    others = (found.select("row", "piece", F.explode("instances").alias("i")).select("row", "piece", "i.*")
               .withColumn("core", core).withColumn("lead", start)
-              .select("row", (F.col("start") + F.col("lead")).alias("start"), (F.col("start") + F.col("lead") + F.length("core")).alias("end"),
+              .select("row", "piece", (F.col("start") + F.col("lead")).alias("start"), (F.col("start") + F.col("lead") + F.length("core")).alias("end"),
                       "core", F.lit(None).cast("int").alias("seed"),
                       F.concat("before", F.left("value", F.col("lead"))).alias("before"), "after"))
     return (seeds.union(others).withColumn("form", _form(F.col("core"))).where("form is not null")
-            .select("row", "start", "end", "core", "seed", "form", _contexts(F.col("before"), F.col("after")).alias("contexts")))
+            .select("row", "piece", "start", "end", "core", "seed", "form", _contexts(F.col("before"), F.col("after")).alias("contexts")))
 
 
 def _learnt(occurrences: DataFrame) -> DataFrame:
@@ -172,6 +219,20 @@ def _learnt(occurrences: DataFrame) -> DataFrame:
             .select("context", "form", "kind", "confidence"))
 
 
+def _located(docs: DataFrame) -> DataFrame:
+    """``base`` and ``spans`` of each piece, counted from its start: row, piece, at, doc_id, text_hash, base, spans."""
+    texts = (docs.select("doc_id", text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+             .withColumn("row", F.monotonically_increasing_id()))
+    found = stored(base_spans(_pieces(texts)).drop("text", "lead", "trail"), "personal-data")
+    occurrences = stored(_occurrences(found), "instances")
+    more = (occurrences.where("seed is null").withColumn("context", F.explode("contexts"))
+            .join(_learnt(occurrences), ["context", "form"])
+            .groupBy("row", "piece", "start", "end").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+            .groupBy("row", "piece").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
+    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
+    return found.join(more, ["row", "piece"], "left").select("row", "piece", "at", "doc_id", "text_hash", "base", spans.alias("spans"))
+
+
 def located(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text (doc_id, text).
 
@@ -179,17 +240,12 @@ def located(docs: DataFrame) -> DataFrame:
     their contexts led to), each a list of start, kind (its place in ``KINDS``) and end in code
     points, end exclusive, ordered by start and kind. Null texts are read as empty. Every input row gives
     a row, and rows that share a doc_id are kept apart."""
-    found = stored(base_spans(docs.select("doc_id", text_or_empty().alias("text")))
-                   .withColumn("text_hash", F.xxhash64("text")).drop("text")
-                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    occurrences = stored(_occurrences(found), "instances")
-    more = (occurrences.where("seed is null").withColumn("context", F.explode("contexts"))
-            .join(_learnt(occurrences), ["context", "form"])
-            .groupBy("row", "start", "end").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
-            .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
-    return (found.join(more, "row", "left")
-            .select("doc_id", "text_hash", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(
-                "array<struct<start:int,kind:int,end:int>>")))).alias("spans")))
+    def whole(spans: str) -> Column:
+        moved = F.transform(spans, lambda s: F.struct((s["start"] + F.col("at")).alias("start"), s["kind"].alias("kind"), (s["end"] + F.col("at")).alias("end")))
+        return F.array_sort(F.flatten(F.collect_list(moved))).alias(spans)
+
+    return (_located(docs).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"), whole("base"), whole("spans"))
+            .drop("row"))
 
 
 def n_spans(spans: str, kind: str) -> Column:
@@ -202,27 +258,32 @@ def span_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def masked(text: str, spans: str) -> Column:
+def _masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans, the first
     names the kind and the rest of the others goes with it."""
     names = F.array(*map(F.lit, KINDS))
     begun = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    done = F.aggregate(spans, begun, lambda a, s: F.struct(
+    return F.aggregate(spans, begun, lambda a, s: F.struct(
         F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(
-            a["out"], F.substr(F.col(text), a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.get(names, s["kind"]), F.lit("]"))).alias("out"),
-        F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(a["out"], F.substr(F.col(text), a["at"] + 1)))
-    return F.when(F.size(spans) > 0, done).otherwise(F.col(text))
+            a["out"], F.substr(text, a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.get(names, s["kind"]), F.lit("]"))).alias("out"),
+        F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1)))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, with personal data in their texts masked. A column
     ``n_chars`` follows the new text."""
-    found = stored(located(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                                                                   F.col("spans").alias("_spans")).dropDuplicates(["_id", "_hash"]), "masks")
-    text = F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text"))
-    done = docs.join(small_side(found, "_spans"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    done = done.withColumn("text", text)
+    masks = (_located(docs).where(F.size("spans") > 0).groupBy("row", "doc_id", "text_hash")
+             .agg(F.map_from_entries(F.collect_list(F.struct("piece", "spans"))).alias("spans")))
+    masks = stored(masks.groupBy("doc_id", "text_hash").agg(F.any_value("spans").alias("spans")), "masks")
+    # The documents' columns are kept in one, so that names of theirs cannot clash with the masks'.
+    whole = docs.select(F.struct("*").alias("doc"))
+    done = whole.join(small_side(masks, F.flatten(F.map_values("spans"))),
+                      F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
+    pieces = F.transform(F.regexp_extract_all("doc.text", F.lit(PIECES), F.lit(0)), lambda p, i: F.when(
+        F.map_contains_key("spans", i), _masked(p, F.element_at("spans", i))).otherwise(p))
+    text = F.when(F.col("spans").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("doc.text"))
+    done = done.select("doc", F.col("spans").isNotNull().alias("changed"), text.alias("masked"))
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        done = done.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), length).otherwise(F.col("n_chars")))
-    return done.select(docs.columns)
+        new["n_chars"] = F.when(F.col("changed"), F.length("masked").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars"))
+    return done.select([new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

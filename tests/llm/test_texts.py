@@ -7,7 +7,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from dimflow.llm import html_text, mixing, personal_data, quality, toxicity
+from dimflow.llm import html_text, minhash, mixing, personal_data, quality, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -141,6 +141,30 @@ def test_personal_data_is_found_by_its_contexts(spark):
     assert masked[len(texts)] == "Please call [phone] today"
 
 
+def test_personal_data_in_very_long_texts(spark):
+    # Addresses and numbers are made up for the test.
+    lines = [f"{i}.25, {i * 7} {i % 90}.5;" + (f" mail a{i}@x.org or 10.0.{i % 300}.7" if i % 50 == 0 else "") for i in range(40000)]
+    texts = ["\n".join(lines), " ".join(f"{i}.5" for i in range(40000)) + " +1 415 555 2671", "4111 1111 1111 1111, " * 5000, "é" * 5000 + " a@b.org " + "é" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.located(docs).select("doc_id", "base", personal_data.span_text("base").alias("spans")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert row.spans == strict_spans(texts[row.doc_id])
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert masked[2] == "[card], " * 5000 and masked[3] == "é" * 5000 + " [email] " + "é" * 5000
+    assert "@" not in masked[0] and masked[0].count("[email]") == 800 and masked[0].endswith("\n" + lines[-1])
+
+
+def test_columns_of_any_name_pass_the_filters(spark):
+    names = ["row", "_row", "doc", "spans", "piece", "text_hash", "times", "_times", "_copy", "size", "component_id", "Col.1"]
+    docs = spark.createDataFrame([(i, f"call a{i}@b.org {i} now", "s", *names) for i in range(4)], ["doc_id", "text", "source", *names])
+    for step in (minhash.without_copies, personal_data.without_personal_data, mixing.mix):
+        kept = step(docs)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len(rows) == 4 and all(list(r)[3:] == names for r in rows)
+
+
 PAGE = """<html><head><title>No</title><script>var t = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First
  line of the <b>text</b>.<p>Second &#233;<!-- <p>no</p> --></article><section class="comments"><p>I liked it a lot, says a reader.</p></section>
