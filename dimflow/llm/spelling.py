@@ -116,14 +116,17 @@ def keyed(words: DataFrame, ranks: dict[str, int], keys) -> DataFrame:
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """All pairs of different words (word, n) one inserted, deleted or replaced letter apart, in both
-    directions: word, near, near_n. Words have at least four letters."""
+    directions: word, near, near_n. Words have at least four letters.
+
+    The sides are joined by sorting. Spark judges their size by the stored words, not by the many keys of
+    each word, and would gather the keys in the driver's memory to broadcast them."""
     ranks = bigram_ranks(words)
     left = keyed(words, ranks, pivot_keys).alias("l")
     right = keyed(words, ranks, index_keys).alias("r")
     # A pivot that survives the edit is among the other word's rarest only if these go as far.
     meet = F.expr("l.key = r.key AND l.highest <= r.highest AND abs(length(l.word) - length(r.word)) <= 1 "
                   "AND bit_count(l.letters ^ r.letters) <= 2 AND l.word != r.word AND levenshtein(l.word, r.word, 1) = 1")
-    pairs = left.join(right, meet).select(F.col("l.word").alias("word"), F.col("l.n").alias("n"),
+    pairs = left.join(right.hint("merge"), meet).select(F.col("l.word").alias("word"), F.col("l.n").alias("n"),
                                           F.col("r.word").alias("near"), F.col("r.n").alias("near_n"))
     return pairs.union(pairs.select("near", "near_n", "word", "n")).drop("n").distinct()
 
@@ -133,7 +136,7 @@ def roots(forms: DataFrame) -> DataFrame:
     pass doubles the steps taken; counts grow along the way, so there are no circles."""
     while True:
         ahead = forms.select(F.col("word").alias("form"), F.col("form").alias("next"))
-        further = stored(forms.join(ahead, "form", "left").select("word", F.coalesce("next", "form").alias("form"), "next"), "roots")
+        further = stored(forms.join(ahead.hint("merge"), "form", "left").select("word", F.coalesce("next", "form").alias("form"), "next"), "roots")
         forms = further.select("word", "form")
         if further.where("next IS NOT NULL").isEmpty():
             return forms.withColumnRenamed("form", "root")
@@ -151,8 +154,8 @@ def variants(docs: DataFrame, shortest: int = 6, least: int = 5, times: int = 5)
     best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form")))
     found = near_pairs(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     is_form = -F.col("best.order") >= times * F.col("n")
-    judged = stored(words.join(found, "word", "left").select(
+    judged = stored(words.join(found.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("best.form")).alias("form"), F.when(is_form, -F.col("best.order")).alias("form_n")), "variants")
     ends = roots(judged.where("form IS NOT NULL").select("word", "form"))
-    return judged.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

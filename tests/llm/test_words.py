@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from dimflow.llm import language, periodic, spelling
+from dimflow.llm.common import stored
 
 
 def brute_runs(words, least):
@@ -92,6 +95,16 @@ def test_variants_equal_brute_force(spark):
     assert spelling.variants(docs.where("doc_id >= 50")).count() == 0
 
 
+def test_word_pairs_are_not_broadcast(spark, capsys):
+    words = stored(spark.range(100_000, 102_000).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("word"), "id")
+                   .withColumnRenamed("id", "n"), "words")
+    spelling.near_pairs(words).explain()
+    docs = words.select(F.col("n").alias("doc_id"), F.repeat(F.concat("word", F.lit(" ")), 5).alias("text"))
+    spelling.variants(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
+
+
 SYLLABLES = {"en": "the and ing tion was ly er of", "de": "der und sch ung ein keit lich ö", "fr": "les des eau ou é que ai è",
              "es": "los ción que ar ñ el mente ó"}
 
