@@ -9,6 +9,7 @@ from dimflow.functions.names import snake_to_camel, snake_to_camel_name
 from dimflow.operators import changelog, config, fold, routing
 from dimflow.plans import sync
 from dimflow.sinks import dimensions
+from dimflow.sources import tables
 
 CFG = "seq bigint, value string"
 ROWS = "source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
@@ -179,6 +180,13 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert image == {str(i): str(i) for i in range(100)} | {"5": "x"}
 
 
+def test_no_task_parses_more_than_its_share_of_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_PER_TASK", 50)
+    spark.range(4000).selectExpr("id AS seq", "0 AS msg_partition", "id AS msg_offset", "'{}' AS value").coalesce(1).write.parquet(f"{scratch}/change_records.parquet")
+    records = tables.change_records(spark, scratch)
+    assert records.rdd.getNumPartitions() == 80 and records.distinct().count() == 4000
+
+
 def test_table_actions_are_applied_in_order_and_once(spark, scratch):
     schema = "seq bigint, step int, sink_table string, sink_family string, action string"
     actions = [(5, 2, "b", "g", "create"), (5, 1, "b", "f", "drop"), (1, 1, "a", "f", "create"), (2, 1, "a", "other", "create"),
