@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimflow.operators import changelog, config, fold, routing
 from dimflow.sinks.store import write_batch
+from dimflow.sources import tables
 from dimflow.streaming import jobs
 
 ROWS = "source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
@@ -141,3 +142,10 @@ def test_socket_lines_feed_the_word_count_plan(spark):
     counts = word_ops.word_count(word_ops.words(lines))
     assert counts.isStreaming and counts.columns == ["word", "cnt"]
     assert not spark.streams.active
+
+
+def test_micro_batch_is_parsed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_PER_TASK", 50)
+    batch = spark.range(4000).selectExpr("id AS seq", "'{' AS value").coalesce(1)
+    records = jobs.parsed(batch, "shopdb")
+    assert records.rdd.getNumPartitions() == 80 and records.where("reason = 'bad_json'").count() == 4000

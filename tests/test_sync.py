@@ -187,6 +187,17 @@ def test_no_task_parses_more_than_its_share_of_records(spark, scratch, monkeypat
     assert records.rdd.getNumPartitions() == 80 and records.distinct().count() == 4000
 
 
+def test_what_is_kept_of_parsed_records(spark):
+    """Made-up records: one clean, one rejected, one of another database."""
+    values = ['{"database":"shopdb","table":"t","type":"insert","ts":1,"data":{"id":1}}', "{", '{"database":"other","table":"t","type":"insert","data":{"id":1}}']
+    classified = changelog.classify_changes(spark.createDataFrame(list(enumerate(values)), "seq long, value string"))
+    kept = changelog.without_dropped(classified)
+    assert {r.seq for r in kept.collect()} == {0, 1}
+    assert set(kept.columns) == {"seq", "value", "source_table", "change_type", "event_ts", "payload", "status", "reason"}
+    assert changelog.clean_rows(kept).collect() == changelog.clean_rows(classified).collect()
+    assert changelog.reject_rows(kept).collect() == changelog.reject_rows(classified).collect()
+
+
 def test_table_actions_are_applied_in_order_and_once(spark, scratch):
     schema = "seq bigint, step int, sink_table string, sink_family string, action string"
     actions = [(5, 2, "b", "g", "create"), (5, 1, "b", "f", "drop"), (1, 1, "a", "f", "create"), (2, 1, "a", "other", "create"),
