@@ -205,7 +205,7 @@ def run_dim_sync_batch(spark: SparkSession, tables_dir: str, out_dir: str, batch
     paths = {"quarantine": f"{out}/quarantine", "cell_log": f"{out}/cell_log",
              "table_actions": f"{out}/table_actions", "store": f"{out}/store"}
     # Parsed once for both outputs; kept on the executors between the two writes.
-    classified = changelog.classify_changes(inp.records, database).persist()
+    classified = changelog.without_dropped(changelog.classify_changes(inp.records, database)).persist()
     try:
         rejects = changelog.reject_rows(classified).select(
             "seq", F.lit(None).cast("string").alias("sink_table"), "value", "reason")
