@@ -180,6 +180,18 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert image == {str(i): str(i) for i in range(100)} | {"5": "x"}
 
 
+def test_large_bucket_is_written_by_several_tasks(spark, scratch):
+    cells = spark.range(40_000).selectExpr("id AS seq", "'t' AS sink_table", "sha2(string(id), 256) AS row_key", "'c' AS column", "sha2(string(-id), 256) AS value")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        dimensions.merge_cells(spark, scratch, cells, buckets=1)
+    finally:
+        spark.conf.unset(size)
+    images = dimensions.read_images(spark, scratch)
+    assert len(images.inputFiles()) > 1 and images.distinct().count() == 40_000
+
+
 def test_no_task_parses_more_than_its_share_of_records(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "RECORDS_PER_TASK", 50)
     spark.range(4000).selectExpr("id AS seq", "0 AS msg_partition", "id AS msg_offset", "'{}' AS value").coalesce(1).write.parquet(f"{scratch}/change_records.parquet")
